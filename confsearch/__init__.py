@@ -14,3 +14,18 @@ DataFrames.  The sub-packages are:
 """
 
 __all__ = ["session"]
+
+
+def _ship_by_value() -> None:
+    """Pickle this package's functions by value when Spark sends them to Python workers, so
+    grouped-map and batch functions run on executors that do not have the package installed."""
+    import sys
+
+    try:
+        from pyspark import cloudpickle
+    except ImportError:  # Spark is not installed; nothing to ship
+        return
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+_ship_by_value()

@@ -8,6 +8,7 @@ turns local numbers into group positions.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,12 +19,10 @@ def number_rows(df: DataFrame, group_cols: list[str], order: list[Column], name:
     """Add ``name`` = 1..n within each group in ``order`` (the order must be total).
 
     Plan: one range exchange (sampled bounds), a local sort, then a join with per-(partition,
-    group) offsets.  Both branches read the same exchange, which Spark reuses, so they agree.
+    group) offsets.  The sorted frame is persisted so both branches read one exchange and
+    agree; a lost cached block is rebuilt from the same exchange output.
     """
-    keys = [F.col(c) for c in group_cols] + list(order)
-    tagged = (df.repartitionByRange(*keys).sortWithinPartitions(*keys)
-              .withColumn("_pid", F.spark_partition_id())
-              .withColumn("_seq", F.monotonically_increasing_id()))
+    tagged = _range_tagged(df, group_cols, order)
     counts = (tagged.groupBy("_pid", *group_cols)
               .agg(F.count(F.lit(1)).alias("_n"), F.min("_seq").alias("_first")))
     before = Window.partitionBy(*group_cols).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
@@ -33,6 +32,39 @@ def number_rows(df: DataFrame, group_cols: list[str], order: list[Column], name:
             .drop("_pid", "_seq", "_offset", "_first", "_n"))
 
 
+def _range_tagged(df: DataFrame, group_cols: list[str], order: list[Column]) -> DataFrame:
+    keys = [F.col(c) for c in group_cols] + list(order)
+    return (df.repartitionByRange(*keys).sortWithinPartitions(*keys)
+            .withColumn("_pid", F.spark_partition_id())
+            .withColumn("_seq", F.monotonically_increasing_id())
+            .persist(StorageLevel.MEMORY_AND_DISK))
+
+
+def running_sums(df: DataFrame, group_cols: list[str], order: list[Column], sums: dict[str, Column]) -> DataFrame:
+    """Cumulative sums (inclusive) within each group in ``order``: ``{name: value column}``.
+
+    Same layout as :func:`number_rows`: range partitions, a window inside each (partition,
+    group) slice, and offsets from a small table of per-slice totals.
+    """
+    base = df
+    for name, col in sums.items():
+        base = base.withColumn(f"_v_{name}", col)
+    tagged = _range_tagged(base, group_cols, order)
+    inside = Window.partitionBy("_pid", *group_cols).orderBy("_seq").rowsBetween(Window.unboundedPreceding, 0)
+    local = tagged
+    for name in sums:
+        local = local.withColumn(f"_l_{name}", F.sum(f"_v_{name}").over(inside))
+    totals = tagged.groupBy("_pid", *group_cols).agg(*[F.sum(f"_v_{n}").alias(f"_t_{n}") for n in sums])
+    before = Window.partitionBy(*group_cols).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    for name in sums:
+        totals = totals.withColumn(f"_o_{name}", F.coalesce(F.sum(f"_t_{name}").over(before), F.lit(0)))
+    out = local.join(totals.select("_pid", *group_cols, *[f"_o_{n}" for n in sums]), ["_pid", *group_cols])
+    for name in sums:
+        out = out.withColumn(name, F.col(f"_o_{name}") + F.col(f"_l_{name}"))
+    drop = ["_pid", "_seq"] + [f"_{k}_{n}" for n in sums for k in ("v", "l", "o")]
+    return out.drop(*drop)
+
+
 def running_min(df: DataFrame, group_cols: list[str], position: str, value: str, name: str,
                 block: int = RUNNING_BLOCK, previous: str | None = None) -> DataFrame:
     """Minimum of ``value`` over positions 1..position within each group (and, when
