@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from confsearch.session import checkpoint_dir
 
@@ -23,3 +23,16 @@ def work_dir(spark: SparkSession, name: str) -> str:
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
         base = tempfile.mkdtemp(prefix="confsearch-")
     return os.path.join(base, "confsearch", name, uuid.uuid4().hex)
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` in the shared checkpoint folder and return a frame that reads it,
+    so iterative jobs keep a short plan and survive lost executors."""
+    spark = df.sparkSession
+    sc = spark.sparkContext
+    if not sc.getCheckpointDir():
+        base = checkpoint_dir(spark)
+        if not base:
+            base = os.path.dirname(work_dir(spark, "checkpoints"))
+        sc.setCheckpointDir(base)
+    return df.checkpoint(eager=True)
