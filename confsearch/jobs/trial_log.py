@@ -109,7 +109,8 @@ cur AS (
     ORDER BY logged_at DESC,
              CASE status WHEN 'ok' THEN 3 WHEN 'failed' THEN 2 WHEN 'killed' THEN 1 WHEN 'running' THEN 0 ELSE -1 END DESC,
              CASE WHEN loss IS NULL OR isnan(loss) THEN 1 ELSE 0 END, loss,
-             wall_ms, suggest_ms, worker, message, finished_at, started_at) = 1
+             CASE WHEN metric_value IS NULL OR isnan(metric_value) THEN 1 ELSE 0 END, metric_value, candidate_id,
+             wall_ms, suggest_ms, worker COLLATE "C", message COLLATE "C", finished_at, started_at) = 1
 )"""
 
 HISTORY_CTE = CURRENT_CTE + """,

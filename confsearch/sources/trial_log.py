@@ -29,25 +29,36 @@ def status_preference(status: Column) -> Column:
 
 
 def report_order(cols: list[str] | None = None) -> Column:
-    """Sort key of a report: the maximum is the report that wins."""
+    """Sort key of a report: the smallest key is the report that wins.
+
+    Latest logged_at, then status (ok, failed, killed, running), then the smaller loss (NaN
+    and missing last); remaining ties go to the smaller metric_value, candidate_id, wall_ms, suggest_ms, worker, message,
+    finished_at and started_at (missing last), and finally to a hash of the whole row.
+    """
+    big = F.lit(2**62).cast("bigint")
     loss = F.col("loss")
-    smaller_loss_first = F.when(loss.isNull() | F.isnan(loss), F.lit(float("-inf"))).otherwise(-loss)
-    # Reports equal in all of the above but different elsewhere are ordered by a hash of the
-    # whole row, so the pick is still deterministic.
-    return F.struct(F.col("logged_at"), status_preference(F.col("status")), smaller_loss_first,
-                    F.xxhash64(*[F.col(c) for c in (cols or TRIAL_COLUMNS)]))
+    return F.struct(
+        -F.unix_micros("logged_at"),
+        -status_preference(F.col("status")),
+        F.when(loss.isNull() | F.isnan(loss), F.lit(float("inf"))).otherwise(loss),
+        F.when(F.col("metric_value").isNull() | F.isnan("metric_value"), F.lit(float("inf"))).otherwise(F.col("metric_value")),
+        F.coalesce(F.col("candidate_id"), big),
+        F.coalesce(F.col("wall_ms"), big), F.coalesce(F.col("suggest_ms"), big),
+        F.coalesce(F.col("worker"), F.lit("\uffff")), F.coalesce(F.col("message"), F.lit("\uffff")),
+        F.coalesce(F.unix_micros("finished_at"), big), F.coalesce(F.unix_micros("started_at"), big),
+        F.xxhash64(*[F.col(c) for c in (cols or TRIAL_COLUMNS)]))
 
 
 def current_trials(trials: DataFrame) -> DataFrame:
     """One row per evaluation: its winning report, columns unchanged.
 
-    A single keyed aggregation; ``max_by`` is combined on the map side, so repeated reports
+    A single keyed aggregation; ``min_by`` is combined on the map side, so repeated reports
     of a hot study are reduced before the shuffle.
     """
     cols = [c for c in TRIAL_COLUMNS if c in trials.columns]
     others = [c for c in cols if c not in EVALUATION_KEY]
     won = (trials.groupBy(*EVALUATION_KEY)
-           .agg(F.max_by(F.struct(*others), report_order(cols)).alias("r")))
+           .agg(F.min_by(F.struct(*others), report_order(cols)).alias("r")))
     return won.select(*[F.col(f"r.{c}") if c in others else F.col(c) for c in cols])
 
 
