@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -77,7 +78,8 @@ def thresholds_from_counts(vc: DataFrame, max_bins: int = DEFAULT_MAX_BINS) -> D
     counted with integer arithmetic from a histogram over j, so no value list is ever walked.
     """
     s = max_bins - 1
-    indexed = running_sums(vc, ["feature_id"], [F.col("value")], {"i": F.lit(1).cast("bigint"), "c": F.col("cnt")})
+    indexed = running_sums(vc, ["feature_id"], [F.col("value")],
+                           {"i": F.lit(1).cast("bigint"), "c": F.col("cnt")}).persist(StorageLevel.MEMORY_AND_DISK)
     per = indexed.groupBy("feature_id").agg(F.max("i").alias("m"), F.sum("cnt").alias("n"))
     prev = indexed.select("feature_id", (F.col("i") + 1).alias("i"), F.col("value").alias("v_prev"))
     pairs = indexed.join(prev, ["feature_id", "i"]).join(per, "feature_id")
@@ -103,7 +105,12 @@ def thresholds_from_counts(vc: DataFrame, max_bins: int = DEFAULT_MAX_BINS) -> D
     cuts = (targets.join(pairs.select("feature_id", F.col("i").alias("ij"), "v_prev", "value"), ["feature_id", "ij"])
             .select("feature_id", "j", ((F.col("v_prev") + F.col("value")) / 2.0).alias("threshold")))
     numbered = cuts.withColumn("cut_no", (F.row_number().over(Window.partitionBy("feature_id").orderBy("j")) - 1).cast("int"))
-    return few.unionByName(numbered.select("feature_id", "cut_no", "threshold"))
+    # at most max_bins - 1 cuts per feature of the fixed catalog: a bounded result, computed
+    # once here so the sorted value table is scanned from cache by every branch above
+    result = few.unionByName(numbered.select("feature_id", "cut_no", "threshold"))
+    rows = result.collect()
+    indexed.unpersist()
+    return vc.sparkSession.createDataFrame(rows, result.schema)
 
 
 def split_thresholds(clean: DataFrame, feature_catalog: DataFrame, max_bins: int = DEFAULT_MAX_BINS) -> DataFrame:
