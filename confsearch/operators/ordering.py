@@ -15,6 +15,14 @@ from pyspark.sql import functions as F
 RUNNING_BLOCK = 1 << 16  # rows per block of a blocked running aggregate
 
 
+def _join_slices(rows: DataFrame, per_slice: DataFrame, group_cols: list[str]) -> DataFrame:
+    """Join per-(partition, group) values to rows; a null group key is a group of its own."""
+    renamed = per_slice.select(*[F.col(c).alias(f"_k_{c}") if c in group_cols else F.col(c).alias(f"_k{c}")
+                                 if c == "_pid" else F.col(c) for c in per_slice.columns])
+    cond = [rows["_pid"] == renamed["_k_pid"]] + [rows[c].eqNullSafe(renamed[f"_k_{c}"]) for c in group_cols]
+    return rows.join(renamed, cond).drop("_k_pid", *[f"_k_{c}" for c in group_cols])
+
+
 def number_rows(df: DataFrame, group_cols: list[str], order: list[Column], name: str = "position") -> DataFrame:
     """Add ``name`` = 1..n within each group in ``order`` (the order must be total).
 
@@ -27,7 +35,7 @@ def number_rows(df: DataFrame, group_cols: list[str], order: list[Column], name:
               .agg(F.count(F.lit(1)).alias("_n"), F.min("_seq").alias("_first")))
     before = Window.partitionBy(*group_cols).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
-    joined = tagged.join(offsets.select("_pid", *group_cols, "_offset", "_first"), ["_pid", *group_cols])
+    joined = _join_slices(tagged, offsets.select("_pid", *group_cols, "_offset", "_first"), group_cols)
     return (joined.withColumn(name, (F.col("_offset") + F.col("_seq") - F.col("_first") + 1).cast("bigint"))
             .drop("_pid", "_seq", "_offset", "_first", "_n"))
 
@@ -58,7 +66,7 @@ def running_sums(df: DataFrame, group_cols: list[str], order: list[Column], sums
     before = Window.partitionBy(*group_cols).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     for name in sums:
         totals = totals.withColumn(f"_o_{name}", F.coalesce(F.sum(f"_t_{name}").over(before), F.lit(0)))
-    out = local.join(totals.select("_pid", *group_cols, *[f"_o_{n}" for n in sums]), ["_pid", *group_cols])
+    out = _join_slices(local, totals.select("_pid", *group_cols, *[f"_o_{n}" for n in sums]), group_cols)
     for name in sums:
         out = out.withColumn(name, F.col(f"_o_{name}") + F.col(f"_l_{name}"))
     drop = ["_pid", "_seq"] + [f"_{k}_{n}" for n in sums for k in ("v", "l", "o")]

@@ -32,6 +32,25 @@ def test_number_rows_and_running_aggregates_match_windows(spark):
     assert sorted(top["k"]) == sorted(want_top["k"])
 
 
+def test_running_sums_carry_across_batches_and_null_groups(spark):
+    rng = np.random.default_rng(2)
+    g = rng.choice(["a", "b", None], size=3000, p=[0.6, 0.3, 0.1])
+    pdf = pd.DataFrame({"g": g, "k": rng.permutation(3000), "v": rng.integers(0, 9, size=3000)})
+    df = spark.createDataFrame(pdf, "g string, k long, v long").repartition(3)
+    old = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "64")
+    try:
+        got = running_sums(df, ["g"], [F.col("k")], {"c": F.col("v"), "i": F.lit(1)}).toPandas()
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", old)
+    want = pdf.assign(g=pdf.g.fillna("~")).sort_values(["g", "k"])
+    want["c"] = want.groupby("g")["v"].cumsum()
+    want["i"] = want.groupby("g").cumcount() + 1
+    got = got.assign(g=got.g.fillna("~")).sort_values(["g", "k"])
+    assert (got["c"].to_numpy() == want["c"].to_numpy()).all()
+    assert (got["i"].to_numpy() == want["i"].to_numpy()).all()
+
+
 def test_libsvm_parsing_rules(spark):
     # made-up lines covering the accepted and rejected spellings
     lines = [("f", 1, "+1 1:0.5 3:-2e-1\r"), ("f", 2, "0\t2:7   # trailing note"), ("f", 3, "   "),
