@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from confsearch.jobs.data import _CLEAN_CTE
 from confsearch.operators import bins, rules
 from confsearch.sources import examples as ex
 from confsearch.sources.tables import Tables
@@ -21,6 +22,24 @@ def feature_profile(spark: SparkSession, data_dir: str, max_bins: int = bins.DEF
     return bins.feature_profile(_clean(t), t.feature_catalog, max_bins)
 
 
+FEATURE_PROFILE_SQL = "WITH" + _CLEAN_CTE + """,
+totals AS (SELECT count(*) AS n_rows, count(DISTINCT label) AS classes FROM clean),
+present AS (SELECT e.i AS feature_id, count(*) AS present FROM clean, unnest(idx) AS e(i) GROUP BY e.i),
+dense AS (
+  SELECT f.feature_id, coalesce(c.val[list_position(c.idx, f.feature_id)], 0.0) + 0.0 AS value
+  FROM clean c CROSS JOIN feature_catalog f
+),
+distinct_values AS (SELECT feature_id, count(DISTINCT value) AS n_distinct FROM dense GROUP BY feature_id)
+SELECT f.feature_id::INT AS feature_id, f.kind, t.n_rows::BIGINT AS n_rows,
+       coalesce(p.present, 0)::BIGINT AS present, coalesce(d.n_distinct, 0)::BIGINT AS n_distinct,
+       (CASE WHEN f.kind = 'categorical' THEN f.arity ELSE least(32, t.n_rows) END)::INT AS bins,
+       NOT (f.kind = 'categorical' AND f.arity > 2 AND t.classes > 2) AS ordered
+FROM feature_catalog f CROSS JOIN totals t
+LEFT JOIN present p ON p.feature_id = f.feature_id
+LEFT JOIN distinct_values d ON d.feature_id = f.feature_id
+"""
+
+
 def split_thresholds(spark: SparkSession, data_dir: str, max_bins: int = bins.DEFAULT_MAX_BINS) -> DataFrame:
     """Exact equal-frequency cut points per continuous and integer feature."""
     t = Tables(spark, data_dir)
