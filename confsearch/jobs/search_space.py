@@ -160,3 +160,33 @@ SELECT study_id, dim, name_norm, kind, problem IS NULL AS valid, problem FROM (
     WHEN same_name > 1 THEN 'duplicate_name'
   END AS problem FROM named)
 """
+
+
+PARAMS_FROM_UNIT_SQL = """
+WITH checks AS (""" + VALIDATE_SEARCH_SPACE_SQL + """),
+good AS (SELECT study_id, count(*) AS d FROM checks GROUP BY study_id HAVING bool_and(valid)),
+dims AS (
+  SELECT DISTINCT s.study_id, s.dim, c.name_norm AS name, s.kind, s.scale, s.lo, s.hi, s.n, s.vals
+  FROM space_dims s JOIN checks c ON c.study_id = s.study_id AND c.dim = s.dim
+),
+pool AS (
+  SELECT DISTINCT p.candidate_id, p.study_id, p.u
+  FROM cand_pool p JOIN good g ON g.study_id = p.study_id
+  WHERE p.u IS NOT NULL AND len(p.u) = g.d
+    AND list_bool_and(list_transform(p.u, lambda x: x IS NOT NULL AND isfinite(x) AND x >= 0 AND x <= 1))
+),
+points AS (
+  SELECT p.candidate_id, p.study_id, d.dim, d.name, d.kind, d.scale, d.lo, d.hi, d.n, d.vals,
+         p.u[d.dim + 1] AS x
+  FROM pool p JOIN dims d ON d.study_id = p.study_id
+)
+SELECT candidate_id, study_id, dim::INT AS dim, name,
+       CASE WHEN kind = 'continuous' AND scale = 'log'
+              THEN pow(10, (log10(hi) - log10(lo)) * x + log10(lo))
+            WHEN kind = 'continuous' THEN lo + (hi - lo) * x
+            WHEN kind = 'integer' THEN lo + floor(x / (1.0 / n + 1e-8))
+       END AS num,
+       CASE WHEN kind = 'binary' THEN x >= 0.5 END AS flag,
+       CASE WHEN kind = 'categorical' THEN vals[least(floor(x * n)::INT, n - 1) + 1] END AS text
+FROM points
+"""
