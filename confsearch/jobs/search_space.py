@@ -190,3 +190,35 @@ SELECT candidate_id, study_id, dim::INT AS dim, name,
        CASE WHEN kind = 'categorical' THEN vals[least(floor(x * n)::INT, n - 1) + 1] END AS text
 FROM points
 """
+
+
+GRID_CANDIDATES_SQL = """
+WITH checks AS (""" + VALIDATE_SEARCH_SPACE_SQL + """),
+good AS (SELECT study_id FROM checks GROUP BY study_id HAVING bool_and(valid)),
+grid_studies AS (SELECT DISTINCT study_id FROM studies WHERE recipe = 'grid' AND study_id IN (SELECT study_id FROM good)),
+dims AS (
+  SELECT DISTINCT study_id, dim, kind, n FROM space_dims WHERE study_id IN (SELECT study_id FROM grid_studies)
+),
+counted AS (
+  SELECT *, CASE kind WHEN 'continuous' THEN 5 WHEN 'integer' THEN least(n, 5) WHEN 'binary' THEN 2
+                      WHEN 'categorical' THEN n END AS m
+  FROM dims
+),
+strided AS (
+  SELECT *, coalesce(product(m) OVER (PARTITION BY study_id ORDER BY dim DESC
+                                      ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 1)::BIGINT AS stride
+  FROM counted
+),
+totals AS (SELECT study_id, product(m)::BIGINT AS total FROM counted GROUP BY study_id),
+indices AS (SELECT study_id, unnest(range(total)) AS grid_index FROM totals),
+coords AS (
+  SELECT i.study_id, i.grid_index, s.dim, s.kind, s.m, (i.grid_index // s.stride) % s.m AS k
+  FROM indices i JOIN strided s ON s.study_id = i.study_id
+)
+SELECT study_id, grid_index::BIGINT AS grid_index,
+       list(CASE WHEN kind = 'binary' THEN 0.25 + 0.5 * k
+                 WHEN kind = 'categorical' THEN (k + 0.5) / m
+                 WHEN m = 1 THEN 0.5
+                 ELSE k / (m - 1) END::DOUBLE ORDER BY dim) AS u
+FROM coords GROUP BY study_id, grid_index
+"""
