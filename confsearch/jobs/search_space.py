@@ -222,3 +222,22 @@ SELECT study_id, grid_index::BIGINT AS grid_index,
                  ELSE k / (m - 1) END::DOUBLE ORDER BY dim) AS u
 FROM coords GROUP BY study_id, grid_index
 """
+
+
+GRID_NEXT_PAGE_SQL = """
+WITH grid AS (""" + GRID_CANDIDATES_SQL + """),
+sizes AS (SELECT study_id, count(*) AS n FROM grid GROUP BY study_id),
+evaluated AS (
+  SELECT g.study_id, count(DISTINCT g.u) AS done
+  FROM grid g JOIN (SELECT DISTINCT study_id, u FROM trials) t ON t.study_id = g.study_id AND t.u = g.u
+  GROUP BY g.study_id
+),
+state AS (
+  SELECT s.study_id, s.n, coalesce(e.done, 0) AS done FROM sizes s LEFT JOIN evaluated e ON e.study_id = s.study_id
+)
+SELECT g.study_id, g.grid_index, g.u, 'next' AS status
+FROM grid g JOIN state s ON s.study_id = g.study_id
+WHERE g.grid_index >= s.done AND g.grid_index < s.done + 8
+UNION ALL
+SELECT study_id, NULL::BIGINT, NULL::DOUBLE[], 'exhausted' FROM state WHERE done >= n
+"""
