@@ -46,6 +46,48 @@ def split_thresholds(spark: SparkSession, data_dir: str, max_bins: int = bins.DE
     return bins.split_thresholds(_clean(t), t.feature_catalog, max_bins)
 
 
+SPLIT_THRESHOLDS_SQL = "WITH" + _CLEAN_CTE + """,
+dense AS (
+  SELECT f.feature_id, coalesce(c.val[list_position(c.idx, f.feature_id)], 0.0) + 0.0 AS value
+  FROM clean c CROSS JOIN feature_catalog f WHERE f.kind IN ('continuous', 'integer')
+),
+counts AS (SELECT feature_id, value, count(*) AS cnt FROM dense GROUP BY feature_id, value),
+indexed AS (
+  SELECT feature_id, value, cnt, row_number() OVER w AS i, sum(cnt) OVER w AS c, lag(value) OVER w AS v_prev
+  FROM counts WINDOW w AS (PARTITION BY feature_id ORDER BY value)
+),
+per AS (SELECT feature_id, max(i) AS m, sum(cnt) AS n FROM indexed GROUP BY feature_id),
+few AS (
+  SELECT x.feature_id, (x.i - 2)::INT AS cut_no, (x.v_prev + x.value) / 2.0 AS threshold
+  FROM indexed x JOIN per p ON p.feature_id = x.feature_id
+  WHERE p.m - 1 <= 31 AND x.i >= 2
+),
+targets AS (SELECT feature_id, m, n, unnest(range(1, 32)) AS j FROM per WHERE m - 1 > 31),
+firsts AS (
+  -- f_j: the least i whose count midpoint (C[i-1] + C[i]) / 2 exceeds j * N / 32, in integers
+  SELECT t.feature_id, t.j, t.m,
+         coalesce(min(x.i) FILTER (WHERE (2 * x.c - x.cnt) * 32 > 2 * t.j * t.n), t.m + 1) AS f
+  FROM targets t JOIN indexed x ON x.feature_id = t.feature_id
+  GROUP BY t.feature_id, t.j, t.m
+),
+pushed AS (
+  SELECT feature_id, j, m,
+         j + greatest(1, max(f - j) OVER (PARTITION BY feature_id ORDER BY j
+                                          ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)) AS ij
+  FROM firsts
+),
+many AS (
+  SELECT p.feature_id, (row_number() OVER (PARTITION BY p.feature_id ORDER BY p.j) - 1)::INT AS cut_no,
+         (x.v_prev + x.value) / 2.0 AS threshold
+  FROM pushed p JOIN indexed x ON x.feature_id = p.feature_id AND x.i = p.ij
+  WHERE p.ij <= p.m
+)
+SELECT feature_id::INT AS feature_id, cut_no, threshold FROM few
+UNION ALL
+SELECT feature_id::INT AS feature_id, cut_no, threshold FROM many
+"""
+
+
 def approx_quantile_thresholds(spark: SparkSession, data_dir: str, max_bins: int = bins.DEFAULT_MAX_BINS) -> DataFrame:
     """Cut points from a bounded row sample."""
     t = Tables(spark, data_dir)
