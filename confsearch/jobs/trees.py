@@ -178,3 +178,28 @@ def ridge_losses_by_rung(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     dense = ex.assemble_dense(_clean(t)).join(_clean(t).select("row_id", "target"), "row_id")
     return rules.ridge_losses_by_rung(dense)
+
+
+_BINNED_CTE = """ thresholds AS (""" + SPLIT_THRESHOLDS_SQL + """),""" + _CLEAN_CTE + """,
+cells AS (
+  SELECT c.row_id, c.label, c.weight, f.feature_id, f.kind,
+         coalesce(c.val[list_position(c.idx, f.feature_id)], 0.0) + 0.0 AS value
+  FROM clean c CROSS JOIN feature_catalog f
+),
+binned AS (
+  SELECT x.row_id, x.label, x.weight, x.feature_id,
+         CASE WHEN x.kind = 'categorical' THEN trunc(x.value)::INT
+              ELSE count(t.threshold)::INT END AS bin
+  FROM cells x LEFT JOIN thresholds t ON t.feature_id = x.feature_id AND t.threshold < x.value
+  GROUP BY x.row_id, x.label, x.weight, x.feature_id, x.kind, x.value
+)"""
+
+BIN_ROWS_SQL = "WITH" + _BINNED_CTE + """
+SELECT row_id, label, weight, list(bin ORDER BY feature_id) AS bins FROM binned GROUP BY row_id, label, weight
+"""
+
+BIN_SUFFICIENT_STATS_SQL = "WITH" + _BINNED_CTE + """
+SELECT feature_id::INT AS feature_id, bin, count(*)::BIGINT AS n, sum(weight) AS w, sum(weight * label) AS wy,
+       sum(weight * label * label) AS wyy
+FROM binned GROUP BY feature_id, bin
+"""
