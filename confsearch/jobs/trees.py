@@ -236,3 +236,36 @@ best AS (
 SELECT b.feature_id::INT AS feature_id, b.bin::INT AS bin, t.threshold, b.gain, b.wl AS w_left, b.wr AS w_right
 FROM best b JOIN thresholds t ON t.feature_id = b.feature_id AND t.cut_no = b.bin
 """
+
+
+BEST_CATEGORICAL_SPLIT_SQL = "WITH" + _BINNED_CTE + """,
+stats AS (
+  SELECT b.feature_id, b.bin, count(*) AS n, sum(b.weight) AS w, sum(b.weight * b.label) AS wy,
+         sum(b.weight * b.label * b.label) AS wyy
+  FROM binned b JOIN feature_catalog f ON f.feature_id = b.feature_id
+  WHERE f.kind = 'categorical'
+  GROUP BY b.feature_id, b.bin
+  HAVING sum(b.weight) > 0
+),
+running AS (
+  SELECT feature_id, bin, row_number() OVER by_mean AS pos,
+         sum(n) OVER upto AS nl, sum(w) OVER upto AS wl, sum(wy) OVER upto AS wyl, sum(wyy) OVER upto AS wyyl,
+         list(bin) OVER upto AS lefts,
+         sum(n) OVER whole AS tn, sum(w) OVER whole AS tw, sum(wy) OVER whole AS twy, sum(wyy) OVER whole AS twyy
+  FROM stats
+  WINDOW by_mean AS (PARTITION BY feature_id ORDER BY wy / w, bin),
+         upto AS (PARTITION BY feature_id ORDER BY wy / w, bin ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW),
+         whole AS (PARTITION BY feature_id)
+),
+sides AS (SELECT *, tw - wl AS wr, twy - wyl AS wyr, twyy - wyyl AS wyyr, tn - nl AS nr FROM running),
+scored AS (
+  SELECT *,
+         (CASE WHEN tw > 0 THEN twyy / tw - (twy / tw) * (twy / tw) ELSE 0 END)
+         - (wl * (CASE WHEN wl > 0 THEN wyyl / wl - (wyl / wl) * (wyl / wl) ELSE 0 END)
+            + wr * (CASE WHEN wr > 0 THEN wyyr / wr - (wyr / wr) * (wyr / wr) ELSE 0 END)) / tw AS gain
+  FROM sides
+)
+SELECT feature_id::INT AS feature_id, list_sort(lefts) AS left_categories, gain, wl AS w_left, wr AS w_right
+FROM scored WHERE nl >= 1 AND nr >= 1 AND gain >= 0
+QUALIFY row_number() OVER (PARTITION BY feature_id ORDER BY gain DESC, pos) = 1
+"""
