@@ -269,3 +269,32 @@ SELECT feature_id::INT AS feature_id, list_sort(lefts) AS left_categories, gain,
 FROM scored WHERE nl >= 1 AND nr >= 1 AND gain >= 0
 QUALIFY row_number() OVER (PARTITION BY feature_id ORDER BY gain DESC, pos) = 1
 """
+
+
+_RULE_CELLS_CTE = _CLEAN_CTE + """,
+rules AS (
+  SELECT feature_id, unnest(range(trunc(lo)::BIGINT, trunc(hi)::BIGINT + 1)) AS t
+  FROM feature_catalog WHERE kind IN ('integer', 'categorical')
+),
+cells AS (
+  SELECT c.segment, c.label, c.weight, r.feature_id, r.t,
+         CASE WHEN coalesce(c.val[list_position(c.idx, r.feature_id)], 0.0) >= r.t THEN 1.0 ELSE 0.0 END AS predicted
+  FROM clean c CROSS JOIN rules r
+)"""
+
+THRESHOLD_RULE_LOSSES_SQL = "WITH" + _RULE_CELLS_CTE + """
+SELECT feature_id::INT AS feature_id, t::DOUBLE AS threshold, count(*)::BIGINT AS n_rows, sum(weight) AS w,
+       sum(CASE WHEN predicted <> label THEN weight ELSE 0.0 END) / sum(weight) AS loss
+FROM cells GROUP BY feature_id, t
+"""
+
+BEST_RULE_BY_SEGMENT_SQL = "WITH" + _RULE_CELLS_CTE + """,
+losses AS (
+  SELECT segment, feature_id, t, count(*) AS n_rows,
+         sum(CASE WHEN predicted <> label THEN weight ELSE 0.0 END) / sum(weight) AS loss
+  FROM cells GROUP BY segment, feature_id, t
+)
+SELECT segment, feature_id::INT AS feature_id, t::DOUBLE AS threshold, n_rows::BIGINT AS n_rows, loss
+FROM losses
+QUALIFY row_number() OVER (PARTITION BY segment ORDER BY round(loss, 12), feature_id, t) = 1
+"""

@@ -67,6 +67,9 @@ def _per_feature(totals: DataFrame, cat: DataFrame) -> DataFrame:
             .join(F.broadcast(cat.withColumn("_one", F.lit(1))), "_one").drop("_one"))
 
 
+LOSS_TIE_DIGITS = 12  # decimals at which two rule losses count as equal
+
+
 def best_rule_by_segment(clean: DataFrame, feature_catalog: DataFrame) -> DataFrame:
     """Per segment (null its own group): the rule with the smallest error, ties to the
     smaller feature, then the smaller threshold."""
@@ -74,8 +77,11 @@ def best_rule_by_segment(clean: DataFrame, feature_catalog: DataFrame) -> DataFr
     rules = threshold_rule_losses(clean.withColumn("_seg", F.coalesce(F.col("segment"), F.lit("\u0000null"))),
                                   feature_catalog, by=["_seg"])
     seg = clean.select(F.coalesce(F.col("segment"), F.lit("\u0000null")).alias("_seg"), "segment").distinct()
+    # Losses equal in exact arithmetic can differ in the last bits of their sums, so they are
+    # compared at LOSS_TIE_DIGITS decimals and the tie-break on feature and threshold decides.
+    tie_loss = F.round(F.col("loss"), LOSS_TIE_DIGITS)
     best = rules.groupBy("_seg").agg(F.min_by(F.struct("feature_id", "threshold", "n_rows", "loss"),
-                                              F.struct("loss", "feature_id", "threshold")).alias("b"))
+                                              F.struct(tie_loss, "feature_id", "threshold")).alias("b"))
     return best.join(seg, "_seg").select("segment", "b.feature_id", "b.threshold", "b.n_rows", "b.loss")
 
 
