@@ -298,3 +298,41 @@ SELECT segment, feature_id::INT AS feature_id, t::DOUBLE AS threshold, n_rows::B
 FROM losses
 QUALIFY row_number() OVER (PARTITION BY segment ORDER BY round(loss, 12), feature_id, t) = 1
 """
+
+
+BEST_SUBSET_SPLIT_SQL = "WITH" + _BINNED_CTE + """,
+features AS (SELECT feature_id, arity FROM feature_catalog WHERE kind = 'categorical' AND arity <= 12),
+stats AS (
+  SELECT b.feature_id, b.bin, count(*) AS n, sum(b.weight) AS w, sum(b.weight * b.label) AS wy,
+         sum(b.weight * b.label * b.label) AS wyy
+  FROM binned b JOIN features f ON f.feature_id = b.feature_id
+  GROUP BY b.feature_id, b.bin
+),
+totals AS (SELECT feature_id, sum(n) AS tn, sum(w) AS tw, sum(wy) AS twy, sum(wyy) AS twyy FROM stats GROUP BY feature_id),
+masks AS (SELECT feature_id, arity, unnest(range(1, (2 ** (arity - 1))::BIGINT)) AS mask FROM features),
+lefts AS (
+  SELECT m.feature_id, m.arity, m.mask, coalesce(sum(s.n), 0) AS nl, coalesce(sum(s.w), 0.0) AS wl,
+         coalesce(sum(s.wy), 0.0) AS wyl, coalesce(sum(s.wyy), 0.0) AS wyyl
+  FROM masks m LEFT JOIN stats s
+    ON s.feature_id = m.feature_id AND s.bin >= 0 AND s.bin < m.arity - 1 AND (m.mask >> s.bin) & 1 = 1
+  GROUP BY m.feature_id, m.arity, m.mask
+),
+sides AS (
+  SELECT l.*, t.tn, t.tw, t.twy, t.twyy, t.tw - l.wl AS wr, t.twy - l.wyl AS wyr, t.twyy - l.wyyl AS wyyr,
+         t.tn - l.nl AS nr
+  FROM lefts l JOIN totals t ON t.feature_id = l.feature_id
+),
+scored AS (
+  SELECT *,
+         (CASE WHEN tw > 0 THEN twyy / tw - (twy / tw) * (twy / tw) ELSE 0 END)
+         - (wl * (CASE WHEN wl > 0 THEN wyyl / wl - (wyl / wl) * (wyl / wl) ELSE 0 END)
+            + wr * (CASE WHEN wr > 0 THEN wyyr / wr - (wyr / wr) * (wyr / wr) ELSE 0 END)) / tw AS gain
+  FROM sides
+)
+SELECT feature_id::INT AS feature_id,
+       list_transform(list_filter(range(0, arity - 1), lambda c: (mask >> c) & 1 = 1), lambda c: c::INT)
+         AS left_categories,
+       gain
+FROM scored WHERE nl >= 1 AND nr >= 1 AND gain >= 0
+QUALIFY row_number() OVER (PARTITION BY feature_id ORDER BY round(gain, 12) DESC, mask) = 1
+"""

@@ -19,6 +19,7 @@ from confsearch.operators.ordering import number_rows, running_sums
 from confsearch.sources.examples import dense_features
 
 DEFAULT_MAX_BINS = 32
+GAIN_TIE_DIGITS = 12  # decimals at which two split gains count as equal
 SAMPLED_ROWS_FLOOR = 10_000  # the sampled quantile scan reads max(max_bins**2, this) rows
 
 
@@ -288,8 +289,9 @@ def best_subset_split(stats: DataFrame, feature_catalog: DataFrame, max_arity: i
     masks = (masks.withColumn("nL", left_sum("n")).withColumn("wL", left_sum("w"))
              .withColumn("wyL", left_sum("wy")).withColumn("wyyL", left_sum("wyy")))
     cuts = _score_cuts(masks, min_rows, min_gain).where("valid")
+    # equal gains (masks that differ only in empty categories) may differ in their last bits
     best = cuts.groupBy("feature_id").agg(F.max_by(F.struct("mask", "gain", "arity"),
-                                                   F.struct(F.col("gain"), -F.col("mask"))).alias("b"))
+                                                   F.struct(F.round("gain", GAIN_TIE_DIGITS), -F.col("mask"))).alias("b"))
     left = F.filter(F.sequence(F.lit(0), F.col("b.arity") - 2),
                     lambda c: F.col("b.mask").bitwiseAND(F.pow(F.lit(2), c).cast("bigint")) != 0)
     return best.select("feature_id", left.alias("left_categories"), F.col("b.gain").alias("gain"))
