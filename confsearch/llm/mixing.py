@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from confsearch.llm.tables import read, with_running_total, written
 
 #: Documents that one task rounds at a time, and the leftovers of how many chunks meet in the next level.
-CHUNK, FAN_IN = 50_000, 1_000
+CHUNK, FAN_IN = 2_000, 1_000
 TINY = 1e-9
 
 
