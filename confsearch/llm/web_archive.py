@@ -40,7 +40,9 @@ RECORDS_SQL = ("archive string, record_id string, record_type string, target_uri
 
 def train_dictionary(pages: DataFrame) -> bytes:
     """A compression dictionary from a bounded sample of ``html``; empty if there are too few pages."""
-    sample = pages.where(F.length("html").between(1, TRAINING_CHARS)).orderBy(F.xxhash64("html")).limit(TRAINING_PAGES)
+    short = pages.where(F.length("html").between(1, TRAINING_CHARS)).select("html", F.xxhash64("html").alias("hash"))
+    last = short.select("hash").distinct().orderBy("hash").limit(TRAINING_PAGES).agg(F.max("hash")).first()[0]
+    sample = short.where(F.col("hash") <= F.lit(last)).groupBy("hash").agg(F.first("html").alias("html")).orderBy("hash")
     texts = [row[0].encode() for row in sample.select("html").collect()]
     try:
         return zstandard.train_dictionary(DICTIONARY, texts).as_bytes()
