@@ -21,7 +21,7 @@ import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from confsearch.llm.tables import read, with_running_total
+from confsearch.llm.tables import read, with_running_total, written
 
 START, END = "<|im_start|>", "<|im_end|>"
 #: How the tokenizer's vocabulary splits a text into pieces.
@@ -69,7 +69,7 @@ def format_chats(turns: DataFrame, tokenizer: str) -> tuple[DataFrame, DataFrame
     said = turns.select("conv_id", F.struct("turn", empty("role"), empty("text")).alias("said"))
     chats = said.groupBy("conv_id").agg(F.sort_array(F.collect_list("said")).alias("said"))
     digest = lambda t: F.md5(F.concat_ws(":", F.length(t["role"]), t["role"], t["text"]).cast("binary"))
-    chats = chats.withColumn("path", F.array_join(F.transform("said", digest), ""))
+    chats = written(chats.withColumn("path", F.array_join(F.transform("said", digest), "")), "chats")
     nodes = chats.select("path", F.posexplode("said").alias("depth", "said")).select(
         F.substring("path", F.lit(1), (F.col("depth") + 1) * DIGEST).alias("path"), "said.role", "said.text").dropDuplicates(["path"])
 
@@ -85,15 +85,16 @@ def format_chats(turns: DataFrame, tokenizer: str) -> tuple[DataFrame, DataFrame
                 rows.append((path, [*head, *body, first + 1, *encoded("\n")], len(head), len(head) + len(body) * (role == "assistant")))
             yield pd.DataFrame(rows, columns=["path", "tokens", "loss_from", "loss_to"])
 
-    nodes = nodes.mapInPandas(encode, "path string, tokens array<int>, loss_from int, loss_to int")
-    nodes = with_running_total(nodes, ["path"], F.size("tokens"), "start")  # parents sort before children
-    places = nodes.select(F.col("path").alias("above"), F.struct("start", (F.col("start") + F.size("tokens")).alias("end")).alias("place"))
+    nodes = written(nodes.mapInPandas(encode, "path string, tokens array<int>, loss_from int, loss_to int"), "nodes")
+    lengths = nodes.select("path", F.size("tokens").cast("long").alias("length"))
+    places = written(with_running_total(lengths, ["path"], F.col("length"), "start"), "places")  # parents sort before children
     depths = F.sequence(F.lit(1), (F.length("path") / DIGEST).cast("int"))
-    above = nodes.select("path", F.explode(F.transform(depths, lambda d: F.substring("path", F.lit(1), d * DIGEST))).alias("above"))
-    above = above.join(places, "above").groupBy("path").agg(F.sort_array(F.collect_list("place")).alias("attends"))
+    above = places.select("path", F.explode(F.transform(depths, lambda d: F.substring("path", F.lit(1), d * DIGEST))).alias("above"))
+    above = above.join(places.select(F.col("path").alias("above"), F.struct("start", (F.col("start") + F.col("length")).alias("end")).alias("place")),
+                       "above").groupBy("path").agg(F.sort_array(F.collect_list("place")).alias("attends"))
     before = F.aggregate(F.slice("attends", F.lit(1), F.size("attends") - 1), F.lit(0).cast("long"), lambda n, a: n + a["end"] - a["start"])
     tree = nodes.join(above, "path").select(
-        "path", F.col("attends")[0]["start"].alias("tree"), "start", "tokens",
+        "path", F.col("attends")[0]["start"].alias("tree"), F.element_at("attends", -1)["start"].alias("start"), "tokens",
         F.sequence(before, before + F.size("tokens") - 1).alias("position_ids"), "attends", "loss_from", "loss_to")
     return tree, chats.select("conv_id", "path")
 
