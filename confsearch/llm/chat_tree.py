@@ -1,8 +1,10 @@
 """Pack conversations for training as prefix trees of tokens.
 
-Conversations with the same first turns share the nodes of a tree, so shared tokens are emitted
-once. Nodes lie in depth-first order. Each carries the position ids that its tokens have in their
-conversation, and the stretches of its ancestors, which are all that they may attend to.
+Conversations are sorted by their turns, so those with the same first turns stand together. The
+first of them that has a turn emits it; a later one adds only the turns in which it differs, as a
+branch. That is the depth-first order of the tree. A branch carries the position ids that its tokens
+have in the conversation, and the stretches of its ancestors, which are all that it may attend to
+besides itself.
 
 In the template a turn is ``<|im_start|>role``, a line feed, the text and ``<|im_end|>``. A text
 that contains ``<|`` gets a backslash between the two characters, one more if it has some there
@@ -16,9 +18,10 @@ import os
 import re
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pandas as pd
 import tiktoken
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from confsearch.llm.tables import read, with_running_total, written
@@ -28,8 +31,6 @@ START, END = "<|im_start|>", "<|im_end|>"
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Characters that are encoded at a time; a single piece of many thousands would take very long.
 STRETCH = 4_096
-#: Characters of one turn's digest in a path.
-DIGEST = 32
 
 
 def escape(text: str) -> str:
@@ -53,50 +54,61 @@ def _encoder(ranks: bytes) -> Callable[[str], list[int]]:
 def format_chats(turns: DataFrame, tokenizer: str) -> tuple[DataFrame, DataFrame]:
     """``turns`` has conv_id, turn, role and text; ``tokenizer`` is the path of a file of token ranks.
 
-    The first table has a row per node of the trees: ``path`` (its turns' digests), ``tree`` and
-    ``start`` (where the tree and the node begin in the stream of all tokens), ``tokens``,
-    ``position_ids``, ``attends`` (stretches of the stream, the node's own last) and ``loss_from`` and
-    ``loss_to`` (the text of an assistant turn within ``tokens``, else empty). The second table has
-    each ``conv_id`` with the ``path`` of its last turn.
+    The first table has a row per ``branch``: ``depth`` (of its first turn, from 0), ``start`` (in the
+    stream of all tokens), ``tokens``, ``position_ids``, ``loss_mask`` (true for the texts of
+    assistant turns) and ``attends``, the (start, end) of its ancestors in the stream. The second
+    has for each ``conv_id`` its ``parts``: (last depth, branch) in order.
 
     Turns are ordered by turn, role and text, nulls first. A null role or text is empty, and
-    repeated rows are turns of their own. No node holds more than one turn, however many
-    conversations share it."""
+    repeated rows are turns of their own. A conversation equal to another one, or to the beginning
+    of another one, adds no branch."""
     spark = turns.sparkSession
     with open(tokenizer, "rb") as file:
         ranks = spark.sparkContext.broadcast(file.read())
     empty = lambda name: F.coalesce(name, F.lit("")).alias(name)
     said = turns.select("conv_id", F.struct("turn", empty("role"), empty("text")).alias("said"))
+    digest = lambda keys, t: F.md5(F.concat_ws(":", F.element_at(keys, -1), F.length(t["role"]), t["role"], t["text"]).cast("binary"))
+    chain = F.aggregate("said", F.array(F.lit("")), lambda keys, t: F.concat(keys, F.array(digest(keys, t))))
     chats = said.groupBy("conv_id").agg(F.sort_array(F.collect_list("said")).alias("said"))
-    digest = lambda t: F.md5(F.concat_ws(":", F.length(t["role"]), t["role"], t["text"]).cast("binary"))
-    chats = written(chats.withColumn("path", F.array_join(F.transform("said", digest), "")), "chats")
-    nodes = chats.select("path", F.posexplode("said").alias("depth", "said")).select(
-        F.substring("path", F.lit(1), (F.col("depth") + 1) * DIGEST).alias("path"), "said.role", "said.text").dropDuplicates(["path"])
+    chats = written(chats.withColumn("keys", F.slice(chain, 2, F.size("said"))), "chats")  # a key stands for all turns so far
+
+    ranked = written(with_running_total(chats.select("conv_id", "keys"), ["keys", "conv_id"], F.lit(1), "rank"), "ranked")
+    steps = ranked.select("conv_id", "rank", F.posexplode("keys").alias("depth", "key"))
+    owners = steps.groupBy("key").agg(F.min("rank").alias("branch"), F.min("depth").alias("depth"))
+    texts = chats.select(F.explode(F.arrays_zip("keys", "said")).alias("s")).select(
+        F.col("s.keys").alias("key"), "s.said.role", "s.said.text").dropDuplicates(["key"])
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoded = _encoder(ranks.value)
-        first = len(ranks.value.splitlines())
+        start = len(ranks.value.splitlines())
         for batch in batches:
             rows = []
-            for path, role, text in zip(batch["path"], batch["role"], batch["text"]):
+            for key, role, text in batch.itertuples(index=False):
                 # a role is one line, so line feeds and the like in it are written as escapes
-                head = [first, *encoded(escape(role.encode("unicode_escape").decode()) + "\n")]
-                body = encoded(escape(text))
-                rows.append((path, [*head, *body, first + 1, *encoded("\n")], len(head), len(head) + len(body) * (role == "assistant")))
-            yield pd.DataFrame(rows, columns=["path", "tokens", "loss_from", "loss_to"])
-
-    nodes = written(nodes.mapInPandas(encode, "path string, tokens array<int>, loss_from int, loss_to int"), "nodes")
-    lengths = nodes.select("path", F.size("tokens").cast("long").alias("length"))
-    places = written(with_running_total(lengths, ["path"], F.col("length"), "start"), "places")  # parents sort before children
-    depths = F.sequence(F.lit(1), (F.length("path") / DIGEST).cast("int"))
-    above = places.select("path", F.explode(F.transform(depths, lambda d: F.substring("path", F.lit(1), d * DIGEST))).alias("above"))
-    above = above.join(places.select(F.col("path").alias("above"), F.struct("start", (F.col("start") + F.col("length")).alias("end")).alias("place")),
-                       "above").groupBy("path").agg(F.sort_array(F.collect_list("place")).alias("attends"))
-    before = F.aggregate(F.slice("attends", F.lit(1), F.size("attends") - 1), F.lit(0).cast("long"), lambda n, a: n + a["end"] - a["start"])
-    tree = nodes.join(above, "path").select(
-        "path", F.col("attends")[0]["start"].alias("tree"), F.element_at("attends", -1)["start"].alias("start"), "tokens",
-        F.sequence(before, before + F.size("tokens") - 1).alias("position_ids"), "attends", "loss_from", "loss_to")
-    return tree, chats.select("conv_id", "path")
+                head, body = encoded(escape(role.encode("unicode_escape").decode()) + "\n"), encoded(escape(text))
+                tail = [start + 1, *encoded("\n")]
+                mask = [False] * (len(head) + 1) + [role == "assistant"] * len(body) + [False] * len(tail)
+                rows.append((key, [start, *head, *body, *tail], mask))
+            yield pd.DataFrame(rows, columns=["key", "tokens", "mask"])
+
+    nodes = written(texts.mapInPandas(encode, "key string, tokens array<int>, mask array<boolean>").join(owners, "key"), "nodes")
+    branches = nodes.groupBy("branch").agg(F.sort_array(F.collect_list(F.struct("depth", "tokens", "mask"))).alias("own"))
+    lengths = nodes.groupBy("branch").agg(F.sum(F.size("tokens")).alias("length"))
+    starts = with_running_total(lengths, ["branch"], F.col("length"), "start").select("branch", "start")
+    so_far = Window.partitionBy("branch").orderBy("depth")
+    ends = nodes.select("branch", "depth", F.sum(F.size("tokens")).over(so_far).alias("length")).join(starts, "branch")
+    ends = written(ends.select("branch", F.col("depth").alias("last"), "start", (F.col("start") + F.col("length")).alias("end")), "ends")
+
+    parts = steps.join(nodes.select("key", "branch"), "key").groupBy("rank", "conv_id", "branch").agg(F.max("depth").alias("last"))
+    parts = written(parts, "parts")
+    above = parts.where("rank <> branch").join(ends, ["branch", "last"]).groupBy(F.col("rank").alias("branch")).agg(
+        F.sort_array(F.collect_list(F.struct("start", "end"))).alias("attends"), F.sum(F.col("end") - F.col("start")).alias("before"))
+    before = F.coalesce("before", F.lit(0).cast("long"))
+    tree = branches.join(starts, "branch").join(above, "branch", "left").select(
+        "branch", F.col("own")[0]["depth"].alias("depth"), "start", F.flatten("own.tokens").alias("tokens"),
+        F.sequence(before, before + F.size(F.flatten("own.tokens")) - 1).alias("position_ids"),
+        F.flatten("own.mask").alias("loss_mask"), F.coalesce("attends", F.array().cast("array<struct<start: long, end: long>>")).alias("attends"))
+    return tree, parts.groupBy("conv_id").agg(F.sort_array(F.collect_list(F.struct("last", "branch"))).alias("parts"))
 
 
 def read_chats(tree: DataFrame, leaves: DataFrame, tokenizer: str) -> DataFrame:
@@ -106,22 +118,26 @@ def read_chats(tree: DataFrame, leaves: DataFrame, tokenizer: str) -> DataFrame:
         ranks = tree.sparkSession.sparkContext.broadcast(file.read())
 
     def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoding = _encoding(ranks.value)
-        text = lambda tokens: encoding.decode_bytes(list(tokens)).decode()
+        encoding, start = _encoding(ranks.value), len(ranks.value.splitlines())
+        text = lambda tokens: encoding.decode_bytes(tokens.tolist()).decode()
         for batch in batches:
             rows = []
-            for path, tokens, a, b in batch.itertuples(index=False):
-                whole = text(tokens)
-                role, _, rest = whole.removeprefix(START).partition("\n")
-                rows.append((path, unescape(role).encode().decode("unicode_escape"), unescape(rest.removesuffix(END + "\n")),
-                             unescape(text(tokens[a:b])), len(whole)))
-            yield pd.DataFrame(rows, columns=["node", "role", "text", "trained", "chars"])
-
-    nodes = tree.select("path", "tokens", "loss_from", "loss_to").mapInPandas(
-        decode, "node string, role string, text string, trained string, chars long")
-    depth = F.posexplode(F.sequence(F.lit(1), (F.length("path") / DIGEST).cast("int"))).alias("depth", "n")
-    steps = leaves.select("conv_id", "path", depth).select("conv_id", "depth", F.substring("path", F.lit(1), F.col("n") * DIGEST).alias("node"))
-    return steps.join(nodes, "node").groupBy("conv_id").agg(
+            for branch, depth, tokens, mask in batch.itertuples(index=False):
+                cuts = np.flatnonzero(tokens == start)[1:]
+                for turn, trained in zip(np.split(tokens, cuts), np.split(mask.astype(bool), cuts)):
+                    whole = text(turn)
+                    role, _, rest = whole.removeprefix(START).partition("\n")
+                    rows.append((branch, depth, unescape(role).encode().decode("unicode_escape"),
+                                 unescape(rest.removesuffix(END + "\n")), unescape(text(turn[trained])), len(whole)))
+                    depth += 1
+            yield pd.DataFrame(rows, columns=["branch", "depth", "role", "text", "trained", "chars"])
+
+    said = tree.select("branch", "depth", "tokens", "loss_mask").mapInPandas(
+        decode, "branch long, depth int, role string, text string, trained string, chars long")
+    first = lambda part, i: F.when(i == 0, 0).otherwise(F.col("parts")[i - 1]["last"] + 1)
+    spans = F.transform("parts", lambda part, i: F.struct(part["branch"].alias("branch"), F.sequence(first(part, i), part["last"]).alias("depths")))
+    steps = leaves.select("conv_id", F.explode(spans).alias("span")).select("conv_id", "span.branch", F.explode("span.depths").alias("depth"))
+    return steps.join(said, ["branch", "depth"]).groupBy("conv_id").agg(
         F.sort_array(F.collect_list(F.struct("depth", "role", "text", "trained", "chars"))).alias("turns"))
 
 
