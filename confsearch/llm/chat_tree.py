@@ -60,8 +60,7 @@ def format_chats(turns: DataFrame, tokenizer: str) -> tuple[DataFrame, DataFrame
     has for each ``conv_id`` its ``parts``: (last depth, branch) in order.
 
     Turns are ordered by turn, role and text, nulls first. A null role or text is empty, and
-    repeated rows are turns of their own. A conversation equal to another one, or to the beginning
-    of another one, adds no branch."""
+    repeated rows are turns of their own. Of equal conversations only the first has a branch."""
     spark = turns.sparkSession
     with open(tokenizer, "rb") as file:
         ranks = spark.sparkContext.broadcast(file.read())

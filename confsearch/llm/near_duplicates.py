@@ -173,8 +173,8 @@ def keep_one_of_each_group(docs: DataFrame, shingle: int = 3, most: int = MOST_B
     Rows that repeat a doc_id count as one document, of which one row stays. Rows without a doc_id
     can't be told apart and stay."""
     groups = written(near_duplicate_groups(docs, shingle, most), "groups")
-    lost = written(groups.where("doc_id <> component_id").select("doc_id").distinct(), "lost")
-    kept = docs.join(lost, "doc_id", "left_anti").select(docs.columns)
+    lost = written(groups.where("doc_id <> component_id").select(F.col("doc_id").alias("_lost")).distinct(), "lost")
+    kept = docs.join(lost, docs["doc_id"] == lost["_lost"], "left_anti")
     if groups.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").isEmpty():
         return kept
     return kept.where("doc_id is not null").dropDuplicates(["doc_id"]).unionByName(kept.where("doc_id is null"))

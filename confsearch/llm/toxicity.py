@@ -69,9 +69,11 @@ def fit_chain(rows: DataFrame, categories: list[str], folds: int = FOLDS) -> Cha
     A null category is not used for that category's model. A category that is always the same in
     training gets that as its probability; without any rows it is 0."""
     rows = rows.persist()
-    if rows.isEmpty():
+    count = rows.count()
+    if not count:
         return Chain(None, [(category, 0.0) for category in categories])
-    vocabulary = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=TERMS, minDF=2, maxDF=0.2, binary=True).fit(rows)
+    vocabulary = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=TERMS, minDF=2,
+                                 maxDF=max(2.0, count / 2), binary=True).fit(rows)
     seen = vocabulary.transform(rows).drop("terms").persist()
     kept, models = [rows, seen], []
     for i, category in enumerate(categories):
@@ -96,8 +98,8 @@ def score_documents(docs: DataFrame, labels: DataFrame, training_rows: int = TRA
     quality, toxic), chosen by hash. A text without words is scored by the models' intercepts."""
     sample = labels.orderBy(F.xxhash64("doc_id", "quality", "toxic")).limit(training_rows).select(
         F.col("doc_id").alias("_id"), *(F.expr(f"double({positive})").alias(c) for c, positive in CATEGORIES.items()))
-    known = docs.join(F.broadcast(sample), docs["doc_id"] == sample["_id"]).select(  # bounded by training_rows
-        terms(docs["text"]).alias("terms"), F.pmod(F.xxhash64("_id", F.lit("fold")), F.lit(FOLDS)).alias("fold"), *CATEGORIES)
+    known = docs.select("doc_id", "text").join(F.broadcast(sample), F.col("doc_id") == F.col("_id")).select(  # bounded by training_rows
+        terms(F.col("text")).alias("terms"), F.pmod(F.xxhash64("_id", F.lit("fold")), F.lit(FOLDS)).alias("fold"), *CATEGORIES)
     chain = fit_chain(known, list(CATEGORIES))
     scored = chain.score(docs.select(F.struct("*").alias("doc"), terms(docs["text"]).alias("terms")))
     return scored.withColumn("toxic", F.col("p_toxic") > 0.5)
