@@ -49,5 +49,8 @@ def category_value(u: Column, n: Column, values: Column) -> Column:
 
 
 def argmax_position(block: Column) -> Column:
-    """0-based position of the largest value of an array (first one on ties)."""
-    return (F.array_position(block, F.array_max(block)) - F.lit(1)).cast("int")
+    """0-based position of the largest value of an array, the last one on ties.
+
+    A coordinate on the border between two categories is as close to both and belongs to the upper
+    one, as ``category_index`` has it."""
+    return (F.size(block) - F.array_position(F.reverse(block), F.array_max(block))).cast("int")

@@ -65,14 +65,16 @@ def feedback_projection(history: DataFrame, spaces: DataFrame) -> DataFrame:
 
 def relaxed_one_hot(x: Column, n: Column) -> Column:
     """A continuous one-hot block for a category coordinate: closeness of x * n to each
-    category centre, 1 at the centre and falling off linearly."""
+    category centre, 1 at the centre and falling off linearly.
+
+    Closeness is rounded to 12 decimals, so that both neighbours of a border get the same."""
     return F.transform(F.sequence(F.lit(0), n - 1),
-                       lambda k: F.greatest(F.lit(0.0), F.lit(1.0) - F.abs(x * n - (k + F.lit(0.5)))))
+                       lambda k: F.round(F.greatest(F.lit(0.0), F.lit(1.0) - F.abs(x * n - (k + F.lit(0.5)))), 12))
 
 
 def category_argmax(points: DataFrame) -> DataFrame:
     """Per point and categorical dim: decode its one-hot block to the category with the
-    largest value (first on ties) and that category's name."""
+    largest value (last on ties) and that category's name."""
     rows = points.select("*", F.explode("dims").alias("_d")).where(F.col("_d.kind") == "categorical")
     block = relaxed_one_hot(F.element_at("u", F.col("_d.dim") + 1), F.col("_d.n"))
     pos = argmax_position(block)

@@ -36,3 +36,9 @@ def cut_lineage(df: DataFrame) -> DataFrame:
             base = os.path.dirname(work_dir(spark, "checkpoints"))
         sc.setCheckpointDir(base)
     return df.checkpoint(eager=True)
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there, in whatever store the path names."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()).exists(target)

@@ -7,10 +7,13 @@ import pandas as pd
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from confsearch.functions import transforms
 from confsearch.operators import bins, gp, points, rules
 from confsearch.operators.ordering import number_rows, running_min, running_sums, top_k_per_group
+from confsearch.operators.slice_sampling import slice_step
 from confsearch.sources import libsvm
 from confsearch.sources.examples import split_examples
+from confsearch.streaming.trial_stream import read_incumbents, run_trial_stream
 
 
 def test_number_rows_and_running_aggregates_match_windows(spark):
@@ -84,24 +87,19 @@ def test_clean_examples_keeps_latest_valid_row(spark):
     assert reasons == {2: "null_label", 3: "repeated_index", 4: "non_finite_value"}
 
 
-def _sequential_thresholds(values, counts, s):
-    """Equal-frequency cut points by a sequential scan over sorted distinct values."""
-    m = len(values)
-    if m - 1 <= s:
-        return [(values[i] + values[i + 1]) / 2 for i in range(m - 1)]
-    n = sum(counts)
-    stride = n / (s + 1)
-    cuts, target, current = [], stride, counts[0]
-    for i in range(1, m):
-        previous = current
-        current += counts[i]
-        if abs(previous - target) < abs(current - target):
-            cuts.append((values[i - 1] + values[i]) / 2)
-            target += stride
-    return cuts
-
-
-def test_thresholds_match_sequential_scan(spark):
+def _thresholds_by_definition(values, counts, cuts):
+    """Cut j lies below the first value whose middle rank exceeds j shares of the rows, and above
+    the cut before it."""
+    below = [sum(counts[:i]) for i in range(len(values) + 1)]
+    first = [min((i for i in range(1, len(values)) if below[i] + below[i + 1] > 2 * j * below[-1] / (cuts + 1)), default=len(values))
+             for j in range(1, cuts + 1)]
+    if len(values) <= cuts + 1:
+        first = list(range(1, len(values)))
+    places = [max(f + j - k for k, f in enumerate(first[:j + 1])) for j in range(len(first))]
+    return [(values[i - 1] + values[i]) / 2 for i in places if 0 < i < len(values)]
+
+
+def test_thresholds_match_their_definition(spark):
     rng = np.random.default_rng(5)
     frames = []
     for fid, vals in [(1, rng.integers(0, 5, 300)), (2, np.round(rng.exponential(size=2000), 2)),
@@ -111,7 +109,7 @@ def test_thresholds_match_sequential_scan(spark):
     pdf = pd.concat(frames)
     got = bins.thresholds_from_counts(spark.createDataFrame(pdf), max_bins=16).toPandas()
     for fid, grp in pdf.groupby("feature_id"):
-        want = _sequential_thresholds(list(grp["value"]), list(grp["cnt"]), 15)
+        want = _thresholds_by_definition(list(grp["value"]), list(grp["cnt"]), 15)
         mine = got[got.feature_id == fid].sort_values("cut_no")["threshold"].tolist()
         assert np.allclose(mine, want), fid
 
@@ -205,3 +203,57 @@ def test_feedback_projection_resolves_condition_chains(spark):
     got = [r["x"] for r in pts.crossJoin(space).select(points.surrogate_coordinates(F.col("u"), F.col("dims")).alias("x")).collect()]
     # the third point switches dim 1 on but its value (0.1) keeps dim 2 off
     assert got == [[0.9, 2.0, 0.3], [0.2, 0.5, 0.5], [0.9, 0.0, 0.5]]
+
+
+def test_slice_sampling_matches_a_known_density():
+    draw = np.random.default_rng(1)
+    mean, sd = np.array([0.3, 2.0]), np.array([0.5, 1.5])
+    log_density = lambda v: -0.5 * (((v - mean) / sd) ** 2).sum() if (v >= 0).all() else -math.inf
+    at, rows = np.array([1.0, 1.0]), []
+    for _ in range(20_000):
+        at = slice_step(log_density, at, np.array([3.0, 6.0]), (np.zeros(2), np.full(2, math.inf)), draw)
+        rows.append(at)
+    free = draw.normal(mean, sd, (400_000, 2))
+    want = free[(free >= 0).all(1)]
+    assert np.allclose(np.mean(rows, 0), want.mean(0), atol=0.04) and np.allclose(np.std(rows, 0), want.std(0), atol=0.04)
+
+
+def test_chains_outside_their_support_start_anew():
+    draw = np.random.default_rng(2)
+    x = draw.random((15, 2))
+    y = x[:, 0] + 0.05 * draw.normal(size=15)
+    for start in ({"mean": 9.0, "amp2": 0.5, "noise": 0.01, "ls": [0.5, 0.5]}, {"mean": y.mean(), "amp2": 0.5, "noise": 0.0, "ls": [0.5, 0.5]}):
+        samples, burned = gp.sample_hypers(x, y, start, 10, 20, False, draw)
+        assert burned and len({s["mean"] for s in samples}) == 10 and all(y.min() <= s["mean"] <= y.max() for s in samples)
+    samples, burned = gp.sample_hypers(x, y, samples[-1], 10, 20, False, draw)
+    assert not burned and len(samples) == 10
+
+
+def test_posteriors_keep_every_sample(spark):
+    same = spark.createDataFrame([(1, i, [0.5], 0.1 * i) for i in range(30)], "study_id bigint, position bigint, x array<double>, loss double")
+    samples = spark.createDataFrame([(1, 0, 0, 0.5, 1e12, 0.0, [1.0])], "study_id bigint, chain_id int, sample_id int, mean double, "
+                                    "amp2 double, noise double, ls array<double>")
+    fit = gp.fit_posteriors(same, samples).first()
+    assert fit.jitter > gp.JITTER
+
+
+def test_both_category_decoders_agree_on_borders(spark):
+    rows = [(k / n, n) for n in range(2, 12) for k in range(n + 1)]
+    df = spark.createDataFrame(rows, "x double, n int")
+    both = df.select(transforms.category_index(F.col("x"), F.col("n")).alias("a"),
+                     transforms.argmax_position(points.relaxed_one_hot(F.col("x"), F.col("n"))).alias("b"))
+    assert both.where("a <> b").count() == 0
+
+
+def test_incumbent_goes_with_its_only_report(spark, tmp_path):
+    ts = pd.Timestamp("2026-01-05").to_pydatetime()
+    row = lambda status, loss, hour: (1, 1, 0, None, [0.5], 1.0, status, loss, None, 1, 1, ts, ts, ts + pd.Timedelta(hour, "h").to_pytimedelta(), "w", None)
+    schema = ("study_id bigint, trial_id bigint, round int, candidate_id bigint, u array<double>, fraction double, status string, loss double, "
+              "metric_value double, wall_ms bigint, suggest_ms bigint, started_at timestamp, finished_at timestamp, logged_at timestamp, "
+              "worker string, message string")
+    dims = spark.createDataFrame([(1, 0)], "study_id bigint, dim int")
+    source, state = str(tmp_path / "log"), str(tmp_path / "state")
+    for report, want in ((row("ok", 0.3, 0), 1), (row("failed", None, 1), 0), (row("ok", 0.4, 2), 1)):
+        spark.createDataFrame([report], schema).write.mode("append").parquet(source)
+        run_trial_stream(spark, source, state, dims)
+        assert read_incumbents(spark, state).count() == want
