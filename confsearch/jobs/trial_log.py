@@ -54,6 +54,18 @@ def trial_cost_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
     return hist.trial_cost(Tables(spark, data_dir).trials)
 
 
+def recipe_loss_by_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Search recipes compared by the best loss that their studies reach within given times."""
+    t = Tables(spark, data_dir)
+    return hist.recipe_loss_by_time(t.studies, t.trials, t.space_dims)
+
+
+def rung_rank_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well losses on small samples predict the order on larger ones, per ladder and round."""
+    t = Tables(spark, data_dir)
+    return hist.rung_rank_agreement(t.studies, hist.study_history(t.trials, t.space_dims))
+
+
 def recipe_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Search recipes ranked per metric by the median best loss of their studies."""
     t = Tables(spark, data_dir)
@@ -255,3 +267,32 @@ FROM w LEFT JOIN top ON w.worker = top.worker
 APPROX_DISTINCT_POINTS_SQL = """
 SELECT study_id, count(DISTINCT u) AS distinct_points FROM trials GROUP BY study_id
 """
+
+RECIPE_LOSS_BY_TIME_SQL = "WITH" + HISTORY_CTE + """,
+entry AS (
+  SELECT h.study_id, h.loss, (SELECT sum(coalesce(c.wall_ms, 0) + coalesce(c.suggest_ms, 0)) FROM cur c
+                              WHERE c.study_id = h.study_id AND c.finished_at <= h.finished_at) AS clock
+  FROM hist h WHERE fraction = 1 AND finished_at IS NOT NULL),
+best AS (
+  SELECT study_id, m.minutes, min(loss) AS best
+  FROM entry JOIN (SELECT (2 ** k)::INT AS minutes FROM range(13) r(k)) m ON clock <= m.minutes * 60000
+  GROUP BY ALL),
+recipes AS (
+  SELECT metric, recipe, minutes, count(*) AS studies, median(best) AS median_best
+  FROM best JOIN studies USING (study_id) GROUP BY ALL)
+SELECT *, rank() OVER (PARTITION BY metric, minutes ORDER BY median_best)::INT AS rank FROM recipes
+"""
+
+RUNG_RANK_AGREEMENT_SQL = "WITH" + HISTORY_CTE + """,
+both_rounds AS (
+  SELECT s.ladder, b.study_id, b.trial_id, b.round, b.u, a.loss AS before, b.loss AS now
+  FROM hist a JOIN hist b ON a.study_id = b.study_id AND a.trial_id = b.trial_id AND a.round + 1 = b.round AND a.u = b.u
+  JOIN studies s ON s.study_id = b.study_id WHERE s.ladder IS NOT NULL),
+pairs AS (
+  SELECT p.ladder, p.round, p.study_id, p.trial_id, p.before = q.before OR p.now = q.now AS tied,
+         (p.before < q.before) = (p.now < q.now) AS agrees
+  FROM both_rounds p JOIN both_rounds q ON p.study_id = q.study_id AND p.trial_id = q.trial_id AND p.round = q.round AND p.u < q.u)
+SELECT ladder, round, count(DISTINCT (study_id, trial_id)) AS trials, count(*) AS pairs, count(*) FILTER (WHERE tied) AS tied,
+       (count(*) FILTER (WHERE agrees AND NOT tied) + count(*) FILTER (WHERE tied) / 2) / count(*) AS agreement
+FROM pairs GROUP BY ALL
+"""

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from confsearch.operators.ordering import number_rows, running_min
+from confsearch.operators.ordering import number_rows, running_min, running_sums
 from confsearch.operators.space import dimension_counts
 from confsearch.sources.trial_log import current_trials, report_counts
 
@@ -188,3 +188,40 @@ def ladder_width_check(trials: DataFrame, studies: DataFrame, ladders: DataFrame
     return per_round.select("study_id", "trial_id", "round", F.col("planned").cast("int"), "evaluated",
                             "ok_count", "fraction_ok",
                             F.coalesce(F.col("evaluated") == F.col("planned"), F.lit(False)).alias("width_ok"))
+
+
+TIME_LIMITS = [2 ** k for k in range(13)]  # minutes, 1 to 4096
+
+
+def recipe_loss_by_time(studies: DataFrame, trials: DataFrame, space_dims: DataFrame) -> DataFrame:
+    """Median over a recipe's studies of the best loss within each time limit, ranked per metric.
+
+    A study's clock runs while it evaluates and suggests, whatever comes of it; only results on the
+    full data count. Equal end times are added up first, so the running sum takes them together."""
+    current = current_trials(trials)
+    spent = F.coalesce("wall_ms", F.lit(0)) + F.coalesce("suggest_ms", F.lit(0))
+    ends = current.where("finished_at is not null").groupBy("study_id", "finished_at").agg(F.sum(spent).alias("spent"))
+    clock = running_sums(ends, ["study_id"], [F.col("finished_at")], {"clock": F.col("spent")}).select("study_id", "finished_at", "clock")
+    entries = study_history(trials, space_dims, current).where("fraction = 1").select("study_id", "finished_at", "loss")
+    limits = F.filter(F.array(*map(F.lit, TIME_LIMITS)), lambda m: F.col("clock") <= m * 60_000)
+    best = (entries.join(clock, ["study_id", "finished_at"]).select("study_id", "loss", F.explode(limits).alias("minutes"))
+            .groupBy("study_id", "minutes").agg(F.min("loss").alias("best")))
+    recipes = (best.join(studies.select("study_id", "metric", "recipe"), "study_id").groupBy("metric", "recipe", "minutes")
+               .agg(F.count("*").alias("studies"), F.percentile("best", F.lit(0.5)).alias("median_best")))
+    rank = F.rank().over(Window.partitionBy("metric", "minutes").orderBy("median_best"))
+    return recipes.withColumn("rank", rank)
+
+
+def rung_rank_agreement(studies: DataFrame, history: DataFrame) -> DataFrame:
+    """How often two points of a halving trial keep their order from one round to the next.
+
+    A round has at most the width of its ladder, so the pairs of a round are few."""
+    own = ["study_id", "trial_id", "round"]
+    losses = history.join(studies.where("ladder is not null").select("study_id", "ladder"), "study_id").select(*own, "ladder", "u", "loss")
+    before = losses.select("study_id", "trial_id", (F.col("round") + 1).alias("round"), "u", F.col("loss").alias("before"))
+    both = losses.join(before, [*own, "u"])
+    other = both.select(*own, F.col("u").alias("u2"), F.col("loss").alias("loss2"), F.col("before").alias("before2"))
+    pairs = both.join(other, own).where("u < u2").withColumn("order", F.signum(F.col("loss") - F.col("loss2")) * F.signum(F.col("before") - F.col("before2")))
+    return pairs.groupBy("ladder", "round").agg(
+        F.count_distinct("study_id", "trial_id").alias("trials"), F.count("*").alias("pairs"), F.count_if(F.col("order") == 0).alias("tied"),
+        (F.sum(F.col("order") + 1) / 2 / F.count("*")).alias("agreement"))
