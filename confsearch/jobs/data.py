@@ -9,16 +9,21 @@ from confsearch.operators import monitoring, sampling
 from confsearch.sources import examples as ex
 from confsearch.sources import libsvm
 from confsearch.sources.tables import Tables
+from confsearch.storage import work_dir
 
 
-def load_libsvm_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Parsed rows of the incoming libsvm text lines (bad lines are left to the quarantine)."""
-    return libsvm.load_libsvm_lines(Tables(spark, data_dir).raw_lines)
+def load_libsvm_lines(spark: SparkSession, data_dir: str, tables_dir: str | None = None) -> DataFrame:
+    """Parse the incoming libsvm text lines and append them to the labelled table, bad ones to the
+    quarantine; both lie in ``tables_dir`` (default: a new folder in the shared checkpoint folder)."""
+    folder = tables_dir or work_dir(spark, "libsvm")
+    return libsvm.ingest_libsvm(spark, Tables(spark, data_dir).raw_lines, f"{folder}/labelled", f"{folder}/quarantine")
 
 
-def clean_examples(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current valid labelled row per record, sparse vector sorted by index."""
-    return ex.clean_examples(Tables(spark, data_dir).examples)
+def clean_examples(spark: SparkSession, data_dir: str, tables_dir: str | None = None) -> DataFrame:
+    """Current valid labelled row per record, sparse vector sorted by index. The table and a
+    quarantine of invalid records are published in ``tables_dir`` (default: as above)."""
+    folder = tables_dir or work_dir(spark, "examples")
+    return ex.write_clean_examples(Tables(spark, data_dir).examples, f"{folder}/clean", f"{folder}/quarantine")
 
 
 def assemble_dense_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,11 +8,15 @@ from confsearch.operators import history as hist
 from confsearch.operators import monitoring
 from confsearch.sources import trial_log as tl
 from confsearch.sources.tables import Tables
+from confsearch.storage import latest, publish, work_dir
 
 
-def upsert_trial_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current trial table: one row per evaluation, latest report wins."""
-    return tl.current_trials(Tables(spark, data_dir).trials).select(*tl.TRIAL_COLUMNS)
+def upsert_trial_log(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
+    """Merge the trial reports into the current trial table: one row per evaluation, latest report
+    wins. The table is published in ``table_dir`` (default: a new one in the shared checkpoint folder)."""
+    folder = table_dir or work_dir(spark, "current_trials")
+    current, reports = latest(spark, folder), Tables(spark, data_dir).trials.select(*tl.TRIAL_COLUMNS)
+    return publish(tl.current_trials(reports) if current is None else tl.merge_reports(current, reports), folder).select(*tl.TRIAL_COLUMNS)
 
 
 def restore_study_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -79,6 +79,11 @@ def space_arrays(space_dims: DataFrame) -> DataFrame:
             .select("study_id", "d", "dims"))
 
 
+def unconditional(dims: DataFrame) -> DataFrame:
+    """Search-space rows of studies in which every dimension is always active."""
+    return dims.withColumns({"cond_dim": F.lit(None).cast("int"), "cond_min": F.lit(None).cast("double")})
+
+
 def valid_spaces(space_dims: DataFrame, studies: DataFrame) -> DataFrame:
     """Studies whose every dimension is valid, with their space (see :func:`space_arrays`).
     Search jobs take their space from here, so a study with a broken space is never searched."""

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from confsearch.storage import publish
+
 N_FEATURES = 40  # feature ids run 1..40, as listed in feature_catalog
 
 EXAMPLE_COLUMNS = ["row_id", "segment", "label", "target", "idx", "val", "weight", "loaded_at"]
@@ -65,12 +67,12 @@ def clean_examples(examples: DataFrame, n_features: int = N_FEATURES) -> DataFra
     return split_examples(examples, n_features)[0]
 
 
-def write_clean_examples(examples: DataFrame, clean_path: str, quarantine_path: str,
-                         n_features: int = N_FEATURES) -> None:
-    """Write the cleaned table and the quarantine of invalid records."""
+def write_clean_examples(examples: DataFrame, clean_dir: str, quarantine_dir: str,
+                         n_features: int = N_FEATURES) -> DataFrame:
+    """Publish the cleaned table and the quarantine of invalid records; returns the cleaned table."""
     clean, quarantine = split_examples(examples, n_features)
-    clean.write.mode("overwrite").parquet(clean_path)
-    quarantine.write.mode("overwrite").parquet(quarantine_path)
+    publish(quarantine, quarantine_dir)
+    return publish(clean, clean_dir)
 
 
 def dense_features(clean: DataFrame, n_features: int = N_FEATURES) -> Column:

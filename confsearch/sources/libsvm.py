@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from confsearch.storage import exists
+
 from confsearch.sources.examples import N_FEATURES
 
 # Label spellings accepted for the positive and the negative class.
@@ -75,26 +77,11 @@ def ingest_libsvm(spark: SparkSession, raw_lines: DataFrame, labelled_path: str,
     """Append newly parsed lines to the labelled table and bad ones to the quarantine.
 
     Lines whose (file_name, line_no) is already in the target are skipped (a left anti join
-    on the key), so rerunning on the same files adds nothing twice.  Returns the rows added.
+    on the key), so rerunning on the same files adds nothing twice.  Returns the labelled table.
     """
-    parsed = parse_lines(raw_lines, n_features).persist()
-    try:
-        good = (parsed.where(F.col("reason").isNull())
-                .select("file_name", "line_no", "label", "idx", "val"))
-        bad = (parsed.where(F.col("reason").isNotNull() & (F.col("reason") != "empty"))
-               .select("file_name", "line_no", "line", "reason"))
-        good_new = _new_only(spark, good, labelled_path)
-        bad_new = _new_only(spark, bad, quarantine_path)
-        good_new.write.mode("append").parquet(labelled_path)
-        bad_new.write.mode("append").parquet(quarantine_path)
-        return good_new
-    finally:
-        parsed.unpersist()
-
-
-def _new_only(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
-    try:
-        existing = spark.read.parquet(path).select("file_name", "line_no")
-    except Exception:  # the target does not exist yet
-        return rows
-    return rows.join(existing, ["file_name", "line_no"], "left_anti")
+    parts = ((load_libsvm_lines(raw_lines, n_features), labelled_path), (bad_lines(raw_lines, n_features), quarantine_path))
+    for rows, path in parts:
+        if exists(spark, path):
+            rows = rows.join(spark.read.parquet(path).select("file_name", "line_no"), ["file_name", "line_no"], "left_anti")
+        rows.write.mode("append").parquet(path)
+    return spark.read.parquet(labelled_path)
