@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import math
+
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -18,6 +21,14 @@ def expected_improvement(mu: Column, var: Column, best: Column) -> Column:
     return sd * (z * norm_cdf(z) + norm_pdf(z))
 
 
+def expected_improvements(mu: np.ndarray, var: np.ndarray, best: float) -> np.ndarray:
+    """:func:`expected_improvement` for arrays, for use within a task."""
+    sd = np.sqrt(np.maximum(var, 0.0))
+    z = (best - mu) / (sd + EI_SD_FLOOR)
+    cdf = np.array([0.5 * math.erfc(-v / math.sqrt(2.0)) for v in z])
+    return sd * (z * cdf + np.exp(-0.5 * z * z) / math.sqrt(2.0 * math.pi))
+
+
 def upper_confidence(mu: Column, var: Column, lam: Column) -> Column:
     """Upper-confidence score -mu + lambda * var (on the variance, not the deviation)."""
     return -mu + lam * var

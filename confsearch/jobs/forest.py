@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-import os
+import uuid
 
-from pyspark.ml.regression import RandomForestRegressionModel
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -16,7 +16,8 @@ from confsearch.operators import history as hist
 from confsearch.operators import points
 from confsearch.operators.ordering import top_k_per_group
 from confsearch.operators.refine import MAX_STEPS, local_search
-from confsearch.operators.space import space_arrays, valid_spaces
+from confsearch.operators.points import with_binary_ids
+from confsearch.operators.space import space_arrays, unconditional, valid_spaces
 from confsearch.sources.tables import Tables
 from confsearch.storage import work_dir
 
@@ -25,38 +26,35 @@ TOP_K = 10
 
 
 class _Surrogates:
-    """Projected histories, fitted forests and pool points of the forest studies."""
+    """Projected histories, saved forests and pool points of the forest studies."""
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    def __init__(self, spark: SparkSession, data_dir: str, model_dir: str | None = None):
         t = Tables(spark, data_dir)
-        self.t = t
-        self.spaces = space_arrays(t.space_dims)
-        self.projected = points.feedback_projection(hist.study_history(t.trials, t.space_dims), self.spaces).persist()
-        keyed = t.studies.where(F.col("recipe").isin(*FOREST_RECIPES)).select(
+        self.t, self.spaces = t, space_arrays(t.space_dims)
+        self.keys = t.studies.where(F.col("recipe").isin(*FOREST_RECIPES)).select(
             "study_id", rng.seed_of(F.col("rng_key")).alias("seed"))
-        summary = (self.projected.join(keyed, "study_id").groupBy("study_id", "seed")
-                   .agg(F.count(F.lit(1)).alias("n"), F.min("loss").alias("best"))
-                   .where(F.col("n") >= forest.MIN_HISTORY).collect())
-        self.seeds = {int(r["study_id"]): int(r["seed"]) for r in summary}
-        self.bests = {int(r["study_id"]): float(r["best"]) for r in summary}
-        self.sizes = {int(r["study_id"]): int(r["n"]) for r in summary}
-        self.models = forest.fit_forests(self.projected, sorted(self.seeds), self.seeds)
-        self.keys = keyed
+        projected = points.feedback_projection(hist.study_history(t.trials, t.space_dims), self.spaces)
+        projected = projected.join(self.keys, "study_id").persist()
+        summary = projected.groupBy("study_id", "seed").agg(F.count("*").alias("n"), F.min("loss").alias("best")).collect()
+        self.sizes = {r["study_id"]: r["n"] for r in summary}
+        self.best = spark.createDataFrame([(r["study_id"], r["best"]) for r in summary], "study_id long, best double")
+        self.folder = model_dir or work_dir(spark, "forests")
+        self.models = forest.fit_forests(projected, self.spaces, {r["study_id"]: r["seed"] for r in summary}, self.folder)
+        projected.unpersist()
+        self.nodes = forest.saved_nodes(spark, self.folder) if self.models else spark.createDataFrame([], forest.NODES)
 
     def pool(self) -> DataFrame:
         pool = points.usable_pool(self.t.cand_pool, valid_spaces(self.t.space_dims, self.t.studies))
-        pool = pool.where(F.col("study_id").isin(list(self.models)))
-        return pool.select("study_id", "candidate_id", "u", points.surrogate_coordinates(F.col("u"), F.col("dims")).alias("z"))
+        return self._placed(pool.join(self.keys.select("study_id"), "study_id")).select("study_id", "candidate_id", "u", "z")
+
+    def _placed(self, df: DataFrame) -> DataFrame:
+        return df.withColumn("z", forest.forest_coordinates(points.surrogate_coordinates(F.col("u"), F.col("dims")), F.col("dims")))
 
     def score(self, df: DataFrame) -> DataFrame:
-        if not self.models:
-            return df.withColumn("mu", F.lit(None).cast("double")).withColumn("var", F.lit(None).cast("double")) \
-                     .withColumn("ei", F.lit(None).cast("double")).limit(0)
-        return forest.score_by_study(self.models, self.bests, df)
+        return forest.score_points(df, self.nodes, self.best)
 
     def scorer(self, moves: DataFrame) -> DataFrame:
-        z = moves.join(self.spaces, "study_id").withColumn("z", points.surrogate_coordinates(F.col("u"), F.col("dims")))
-        return self.score(z.drop("dims", "d")).withColumnRenamed("ei", "score")
+        return self.score(self._placed(moves.join(self.spaces, "study_id")).drop("dims", "d")).withColumnRenamed("ei", "score")
 
     def top(self, k: int = TOP_K) -> DataFrame:
         scored = self.score(self.pool()).join(self.keys, "study_id")
@@ -102,29 +100,37 @@ def forest_suggest(spark: SparkSession, data_dir: str, n: int = 10, max_steps: i
     climbed = s.climb(max_steps).dropDuplicates(["study_id", "u"])
     ranked = climbed.withColumn("rank", F.row_number().over(
         Window.partitionBy("study_id").orderBy(F.col("score").desc(), F.col("start_id"))))
-    studies = s.t.studies.where(F.col("study_id").isin(list(s.models)))
+    studies = s.t.studies.join(s.keys.select("study_id"), "study_id")
     randoms = cand.random_points(valid_spaces(s.t.space_dims, s.t.studies), studies, n)
     return interleave(ranked.select("study_id", "rank", "u"), randoms, n)
 
 
 def forest_model_save_load(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
-    """Save every forest, load it back and compare the scores of all pool points."""
-    s = _Surrogates(spark, data_dir)
-    base = model_dir or work_dir(spark, "forest_models")
-    rows = []
+    """Save every study's forest in a new folder below ``model_dir`` and compare what the saved trees
+    predict with the fitted model, for all pool points."""
+    s = _Surrogates(spark, data_dir, work_dir(spark, "forests") if model_dir is None else f"{model_dir}/{uuid.uuid4().hex}")
     pool = s.pool().persist()
+    saved = s.score(pool).select("study_id", "candidate_id", "mu")
+    fitted = spark.createDataFrame([], "study_id long, candidate_id long, prediction double")
     for sid, model in s.models.items():
-        path = os.path.join(base, f"study_id={sid}")
-        model.write().overwrite().save(path)
-        loaded = RandomForestRegressionModel.load(path)
-        mine = pool.where(F.col("study_id") == sid)
-        a = forest.tree_scores(model, mine, s.bests[sid]).select("candidate_id", F.col("ei").alias("a"))
-        b = forest.tree_scores(loaded, mine, s.bests[sid]).select("candidate_id", F.col("ei").alias("b"))
-        diff = a.join(b, "candidate_id").agg(F.count(F.lit(1)).alias("n"), F.max(F.abs(F.col("a") - F.col("b"))).alias("d")).first()
-        rows.append((sid, path, int(diff["n"]), float(diff["d"] or 0.0)))
-    pool.unpersist()
-    out = spark.createDataFrame(rows, "study_id bigint, path string, candidates bigint, max_abs_diff double")
-    return out.withColumn("identical", F.col("max_abs_diff") == 0.0)
+        own = pool.where(F.col("study_id") == sid).withColumn("features", array_to_vector("z"))
+        fitted = fitted.unionByName(model.transform(own).select("study_id", "candidate_id", "prediction"))
+    compared = saved.join(fitted, ["study_id", "candidate_id"]).groupBy("study_id").agg(
+        F.count("*").alias("candidates"), F.max(F.abs(F.col("mu") - F.col("prediction"))).alias("max_abs_diff"))
+    return compared.select("study_id", F.concat(F.lit(f"{s.folder}/study_id="), "study_id").alias("path"), "candidates",
+                           "max_abs_diff", (F.col("max_abs_diff") < 1e-12).alias("identical"))
+
+
+def forest_local_search_exact(spark: SparkSession, data_dir: str, n: int = 1000) -> DataFrame:
+    """Climb from the best of ``n`` Sobol points of each unfinished study that has a saved forest.
+
+    The moves of continuous dims come from the table ``neighbour_draws``, so the result can be repeated."""
+    t = Tables(spark, data_dir)
+    dims = unconditional(t.open_dims)
+    spaces = valid_spaces(dims, t.open_studies).join(t.forest_nodes.select("study_id").distinct(), "study_id")
+    best = hist.study_history(t.open_trials, dims).where("fraction = 1").groupBy("study_id").agg(F.min("loss").alias("best"))
+    starts = cand.sobol_points(spaces, n).join(spaces, "study_id").select("study_id", "point_no", "dims", with_binary_ids(F.col("u"), F.col("dims")).alias("x"))
+    return forest.climb(starts, t.forest_nodes, best, t.neighbour_draws)
 
 
 def hyperparameter_importance(spark: SparkSession, data_dir: str, bins: int = 5) -> DataFrame:

@@ -57,6 +57,12 @@ def surrogate_coordinates(u: Column, dims: Column) -> Column:
                        .otherwise(F.element_at(u, j + 1)))
 
 
+def with_binary_ids(u: Column, dims: Column) -> Column:
+    """Points that hold category ids, with ids 0 and 1 in binary dims too."""
+    return F.transform(dims, lambda d, j: F.when(d["kind"] == "binary", category_index(F.element_at(u, j + 1), F.lit(2)).cast("double"))
+                       .otherwise(F.element_at(u, j + 1)))
+
+
 def feedback_projection(history: DataFrame, spaces: DataFrame) -> DataFrame:
     """``study_id, position, x, loss`` for every history entry."""
     return (history.join(spaces, "study_id")
