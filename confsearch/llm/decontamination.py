@@ -1,13 +1,9 @@
 """Find passages of a benchmark in documents, also with some words changed, added or left out.
 
-Texts are sequences of words. The CGK embedding walks through a sequence, and random bits of the
-words it stands on decide whether it steps on; sequences at a small edit distance then agree at
-most steps. Each repetition embeds item-sized windows of the documents anew and compares a few
-random steps with the item's (bit sampling). Windows that agree in any repetition are verified
-by their exact edit distance.
-
-An item that may differ in at most d words keeps one of any d + 1 of its words, so windows are laid
-only where one of the item's d + 1 rarest words stands. That skips no match.
+Texts are sequences of words. An item that may differ in at most d words keeps one of any d + 1 of
+its words, so stretches of a document are looked at only where one of the item's d + 1 rarest words
+stands. A stretch that has all but d of the item's words, in any order, is verified by its exact edit
+distance. None of these steps skips a match.
 """
 
 from __future__ import annotations
@@ -26,18 +22,18 @@ from pyspark.sql import functions as F
 from confsearch.llm.tables import read
 
 WORD = re.compile(r"\w+")
-#: Steps compared at a time; repetitions follow from it, the bound on edits and the recall wanted.
-SAMPLED = 2
 #: Items that are looked for in one pass over the documents.
 BLOCK = 20_000
-#: Windows that are embedded at a time.
-WINDOWS = 50_000
+#: Words of documents that are compared with items at a time.
+COMPARED = 1 << 22
 
 
 @dataclass(frozen=True)
 class Items:
-    """Benchmark items prepared for the search. ``words``, ``most`` (edits) and ``keys`` have an entry
-    per item. ``seeds`` has rows (item, place in it) by word; those of word w start at ``first_seed[w]``."""
+    """Benchmark items prepared for the search. ``words`` and ``most`` (edits) have an entry
+    per item. ``seeds`` has rows (item, place in it) by word; those of word w start at ``first_seed[w]``.
+    ``pairs`` has the different words of each item as item * (len(vocabulary) + 1) + word, in order, and
+    ``often`` how often the item has each."""
 
     ids: list
     words: list[np.ndarray]
@@ -45,30 +41,25 @@ class Items:
     vocabulary: dict[str, int]
     seeds: np.ndarray
     first_seed: np.ndarray
-    walks: tuple[np.ndarray, np.ndarray]
-    keys: np.ndarray
-
-
-def _embedded(text: np.ndarray, starts: np.ndarray, ends: np.ndarray, lengths: np.ndarray, items: tuple) -> np.ndarray:
-    """Keys of the windows of ``text`` from ``starts`` to ``ends``, a column per repetition.
-
-    ``items`` is (steps, bits). ``steps`` has the sampled steps of each repetition as shares of twice
-    an item's length, the number of steps that a walk needs on average; ``bits[r, step % 64, word %
-    256]`` tells whether it moves on. Beyond the end of a window the word is -1."""
-    steps, bits = items
-    keys, padded = np.zeros((len(starts), len(steps)), np.int64), np.append(text, -1)
-    for r, shares in enumerate(steps):
-        at, wanted = starts.copy(), (shares[:, None] * 2 * lengths).astype(np.int64)
-        for step in range(int(wanted.max(initial=-1)) + 1):
-            word = padded[np.where((at >= 0) & (at < ends), at, len(text))]
-            for n, when in enumerate(wanted):
-                now = np.flatnonzero(when == step)
-                keys[now, r] += (word[now] + 2) << (31 * n)
-            at += bits[r, step % 64, word % 256]
-    return keys
-
-
-def prepare(rows: list, similarity: float = 0.8, recall: float = 0.99, least_words: int = 5) -> Items:
+    pairs: np.ndarray
+    often: np.ndarray
+
+
+def _shared(words: np.ndarray, low: np.ndarray, high: np.ndarray, item: np.ndarray, items: Items) -> np.ndarray:
+    """How many words each stretch of ``words`` from ``low`` to ``high`` has in common with its item.
+    A repeated word counts as often as both have it."""
+    sizes = high - low
+    stretch = np.repeat(np.arange(len(low)), sizes)
+    at = np.arange(len(stretch)) - np.repeat(np.cumsum(sizes) - sizes - low, sizes)
+    pairs = item[stretch] * (len(items.vocabulary) + 1) + words[at]
+    place = np.minimum(np.searchsorted(items.pairs, pairs), len(items.pairs) - 1)
+    own = items.pairs[place] == pairs
+    found, often = np.unique(stretch[own] * len(items.pairs) + place[own], return_counts=True)
+    stretch, place = np.divmod(found, len(items.pairs))
+    return np.bincount(stretch, np.minimum(often, items.often[place]), len(low))
+
+
+def prepare(rows: list, similarity: float = 0.8, least_words: int = 5) -> Items:
     """``rows`` are pairs of an item's id and text. Items of fewer than ``least_words`` words are
     left out: such a phrase identifies no passage."""
     split = [(key, WORD.findall((text or "").lower())) for key, text in rows]
@@ -82,15 +73,10 @@ def prepare(rows: list, similarity: float = 0.8, recall: float = 0.99, least_wor
         rarest = sorted(range(len(words)), key=lambda k: (often[words[k]], -len(words[k]), k))[:most[i] + 1]
         seeds += [(vocabulary[words[k]], i, k) for k in rarest]
     seeds = np.array(sorted(seeds), np.int64).reshape(-1, 3)
-    # a window at the bound agrees with its item at about 1 - 2 * (1 - similarity) of the steps
-    agree = max(0.3, 1 - 2 * (1 - similarity)) ** SAMPLED
-    repeats = math.ceil(math.log(1 - recall) / math.log(1 - agree)) if agree < 1 else 1
-    draw = np.random.default_rng(0)
-    walks = draw.random((repeats, SAMPLED)), draw.integers(0, 2, (repeats, 64, 256), np.int8)
-    size = lambda t: np.array([len(t)])
-    keys = [_embedded(t, np.zeros(1, np.int64), size(t), size(t), walks)[0] for t in texts]
+    pairs = [i * (len(vocabulary) + 1) + text for i, text in enumerate(texts)]
+    pairs, times = np.unique(np.concatenate(pairs) if pairs else np.zeros(0, np.int64), return_counts=True)
     return Items([key for key, _ in split], texts, most, vocabulary, seeds[:, 1:],
-                 np.searchsorted(seeds[:, 0], np.arange(len(vocabulary) + 2)), walks, np.array(keys).reshape(-1, repeats))
+                 np.searchsorted(seeds[:, 0], np.arange(len(vocabulary) + 2)), pairs, times)
 
 
 def edit_distance_within(item: np.ndarray, text: np.ndarray) -> int:
@@ -114,19 +100,24 @@ def leaks_in_texts(texts: list[str | None], items: Items) -> list[tuple[int, int
     nth = np.arange(len(at)) - np.repeat(np.cumsum(seeds) - seeds, seeds)
     item, place = items.seeds[items.first_seed[words[at]] + nth].T
     text = np.searchsorted(borders, at, side="right") - 1
-    windows = np.unique(np.stack([text, item, at - place]), axis=1)
+    text, item, start = np.unique(np.stack([text, item, at - place]), axis=1)
+    if not len(text):
+        return []
+    slack, lengths = items.most[item], np.array([len(w) for w in items.words], np.int64)[item]
+    low = np.maximum(start - slack, borders[text])
+    high = np.minimum(start + lengths + slack, borders[text + 1])
+    parts = np.split(np.arange(len(text)), np.flatnonzero(np.diff(np.cumsum(high - low) // COMPARED)) + 1)
+    shared = np.concatenate([_shared(words, low[part], high[part], item[part], items) for part in parts])
+    near = shared >= lengths - slack
+    text, item, low, high = text[near], item[near], low[near], high[near]
+    # stretches of one text that overlap are verified as one
+    first = np.flatnonzero(np.append(True, (np.diff(text) != 0) | (np.diff(item) != 0) | (low[1:] > high[:-1]))[:len(text)])
+    last = np.append(first[1:], len(text))[:len(first)] - 1
     found: dict[tuple[int, int], int] = {}
-    for some in np.array_split(windows, max(1, windows.shape[1] // WINDOWS), axis=1):
-        text, item, start = some
-        lengths = np.array([len(w) for w in items.words], np.int64)[item]
-        keys = _embedded(words, np.maximum(start, borders[text]), np.minimum(start + lengths, borders[text + 1]), lengths, items.walks)
-        for t, i, s in some[:, (keys == items.keys[item]).any(axis=1)].T.tolist():
-            if found.get((t, i)) != 0:
-                own, slack, low, high = items.words[i], int(items.most[i]), borders[t], borders[t + 1]
-                same = np.array_equal(words[max(low, s):min(high, s + len(own))], own)
-                edits = 0 if same else edit_distance_within(own, words[max(low, s - slack):min(high, s + len(own) + slack)])
-                if edits <= slack:
-                    found[t, i] = min(edits, found.get((t, i), edits))
+    for t, i, a, b in zip(text[first].tolist(), item[first].tolist(), low[first], high[last]):
+        edits = edit_distance_within(items.words[i], words[a:b])
+        if edits <= items.most[i]:
+            found[t, i] = min(edits, found.get((t, i), edits))
     return [(t, i, edits) for (t, i), edits in sorted(found.items())]
 
 

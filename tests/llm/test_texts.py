@@ -131,6 +131,23 @@ def test_leaks(spark):
     assert {r.doc_id for r in decontamination.drop_leaks(docs, bench).collect()} == {d for d, _ in rows} - leaky
 
 
+@pytest.mark.parametrize("length", [20, 60, 200])
+@pytest.mark.parametrize("change", [lambda w: ["zz"], lambda w: [w, "zz"], lambda w: []], ids=["replaced", "inserted", "deleted"])
+def test_leaks_with_the_most_edits(length, change):
+    draw = random.Random(length)
+    words = lambda n: [f"w{draw.randrange(500)}" for _ in range(n)]
+    items = [words(length) for _ in range(40)]
+    texts = []
+    for item in items:
+        places = set(draw.sample(range(length), length // 5))
+        copy = [new for k, w in enumerate(item) for new in (change(w) if k in places else [w])]
+        texts.append(" ".join(words(50) + copy + words(50)))
+    prepared = decontamination.prepare([(i, " ".join(item)) for i, item in enumerate(items)])
+    number = np.vectorize(lambda w: prepared.vocabulary.get(w, 0))
+    want = [(i, i, decontamination.edit_distance_within(prepared.words[i], number(text.split()))) for i, text in enumerate(texts)]
+    assert decontamination.leaks_in_texts(texts, prepared) == want
+
+
 def test_edit_distance():
     a = np.array([1, 2, 3, 4, 5])
     assert decontamination.edit_distance_within(a, np.array([9, 1, 2, 3, 4, 5, 9])) == 0
