@@ -16,8 +16,9 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from confsearch.llm.components import connected_components
 from confsearch.llm.tables import read, shuffle_partitions, written
@@ -47,16 +48,17 @@ def fingerprint(text: bytes, shingle: int = 3) -> int:
     return int(np.packbits(2 * ones > len(hashes), bitorder="little").view(np.uint64)[0])
 
 
-def fingerprints(docs: DataFrame, shingle: int = 3) -> DataFrame:
-    """``doc_id`` and ``fingerprint`` (its 64 bits as a long) of every row; a null text counts as empty."""
+def fingerprints(docs: DataFrame, column: Column, shingle: int = 3) -> DataFrame:
+    """``column`` and ``fingerprint`` (its 64 bits as a long) of every row; a null text counts as empty."""
+    rows = docs.select(column, F.col("text").cast("binary"))
+    name = rows.columns[0]
+
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = np.array([fingerprint(text or b"", shingle) for text in batch.column("text").to_pylist()], np.uint64)
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(found.view(np.int64))],
-                                             ["doc_id", "fingerprint"])
+            found = np.array([fingerprint(text or b"", shingle) for text in batch.column(1).to_pylist()], np.uint64)
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found.view(np.int64))], [name, "fingerprint"])
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary")).mapInArrow(
-        compute, "doc_id long, fingerprint long")
+    return rows.mapInArrow(compute, StructType().add(name, rows.schema[0].dataType).add("fingerprint", "long"))
 
 
 def _remainders(words: np.ndarray) -> np.ndarray:
@@ -146,19 +148,22 @@ def near_links(prints: DataFrame, most: int = MOST_BITS) -> DataFrame:
 
 
 def near_duplicate_groups(docs: DataFrame, shingle: int = 3, most: int = MOST_BITS) -> DataFrame:
-    """Return a row per row of ``docs`` (doc_id, text): ``doc_id``, ``fingerprint`` and
-    ``component_id``, the smallest doc_id that links of at most ``most`` bits reach.
+    """Return a row per row of ``docs`` (doc_id, text): ``doc_id``, ``fingerprint``,
+    ``component_id``, the smallest doc_id that links of at most ``most`` bits reach, and ``first``,
+    whether the row has the smallest (doc_id, fingerprint) of its group.
 
     Equal fingerprints are merged before anything is compared, so copies cost nothing. Texts
-    without words share the fingerprint 0. A group whose ids are all null has a null id."""
-    prints = written(fingerprints(docs, shingle), "fingerprints")
+    without words share the fingerprint 0. A group whose ids are all null has a null id and no first row."""
+    prints = written(fingerprints(docs, F.col("doc_id").cast("long").alias("doc_id"), shingle), "fingerprints")
     groups = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("low"))
     parts = connected_components(near_links(groups, most))
     groups = groups.join(parts, groups["fingerprint"] == parts["node"], "left").select(
         "fingerprint", "low", F.coalesce("component", "fingerprint").alias("component"))
-    lowest = groups.groupBy("component").agg(F.min("low").alias("component_id"))
-    groups = groups.join(lowest, "component").select("fingerprint", "component_id")
-    return prints.join(groups, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    lowest = groups.groupBy("component").agg(F.min(F.when(F.col("low").isNotNull(), F.struct("low", "fingerprint"))).alias("lowest"))
+    groups = groups.join(lowest, "component").select("fingerprint", "lowest")
+    first = F.struct("doc_id", "fingerprint") == F.col("lowest")
+    return prints.join(groups, "fingerprint").select(
+        "doc_id", "fingerprint", F.col("lowest.low").alias("component_id"), F.coalesce(first, F.lit(False)).alias("first"))
 
 
 def near_duplicates_in_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -170,11 +175,18 @@ def near_duplicates_in_documents(spark: SparkSession, data_dir: str) -> DataFram
 def keep_one_of_each_group(docs: DataFrame, shingle: int = 3, most: int = MOST_BITS) -> DataFrame:
     """Of each near-duplicate group of ``docs`` only the row with the smallest doc_id, all columns.
 
-    Rows that repeat a doc_id count as one document, of which one row stays. Rows without a doc_id
-    can't be told apart and stay."""
-    groups = written(near_duplicate_groups(docs, shingle, most), "groups")
-    lost = written(groups.where("doc_id <> component_id").select(F.col("doc_id").alias("_lost")).distinct(), "lost")
-    kept = docs.join(lost, docs["doc_id"] == lost["_lost"], "left_anti")
-    if groups.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").isEmpty():
+    Different texts under one doc_id are judged separately; of rows that repeat both, one stays.
+    Rows without a doc_id can't be told apart and stay."""
+    groups = written(near_duplicate_groups(docs, shingle, most).where("doc_id is not null"), "groups")
+    ids = groups.groupBy(F.col("doc_id").alias("_id")).agg(F.count("*").alias("_rows"), F.max("first").alias("_first"))
+    ids = written(ids.where("_rows > 1 or not _first"), "ids")
+    kept = docs.join(ids, docs["doc_id"] == ids["_id"], "left_anti")
+    repeated = ids.where("_rows > 1 and _first").select("_id")
+    if repeated.isEmpty():
         return kept
-    return kept.where("doc_id is not null").dropDuplicates(["doc_id"]).unionByName(kept.where("doc_id is null"))
+    # an id doesn't tell these rows apart, their fingerprints do
+    rows = fingerprints(docs.join(repeated, docs["doc_id"] == repeated["_id"], "left_semi"), F.struct("*").alias("row"), shingle)
+    first = groups.where("first").select(F.col("doc_id").alias("_id"), F.col("fingerprint").alias("_print")).distinct()
+    rows = rows.withColumn("id", F.col("row.doc_id")).join(
+        first, (F.col("id") == F.col("_id")) & (F.col("fingerprint") == F.col("_print")), "left_semi")
+    return kept.union(rows.dropDuplicates(["id", "fingerprint"]).select("row.*"))

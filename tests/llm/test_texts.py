@@ -107,6 +107,14 @@ def test_near_duplicate_groups(spark):
     assert Counter(r.doc_id for r in near_duplicates.keep_one_of_each_group(docs).collect()) == Counter([3, 5, 4, None])
 
 
+def test_different_texts_under_one_id_are_judged_separately(spark):
+    a, b, c = (" ".join(f"{x}{i}" for i in range(900)) for x in "abc")
+    rows = [(1, a), (2, a + " end"), (2, b), (7, b), (7, c), (7, c), (8, c), (None, a)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = near_duplicates.keep_one_of_each_group(docs).collect()
+    assert Counter(map(tuple, kept)) == Counter([(1, a), (2, b), (7, c), (None, a)])
+
+
 def test_leaks(spark):
     draw = random.Random(3)
     word = lambda: "".join(draw.choices("abcdefgh", k=draw.randrange(1, 7)))
