@@ -7,8 +7,12 @@ stays allowed.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from html import unescape
+from urllib.parse import urljoin, urlsplit
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,6 +41,7 @@ RULES = (
 
 #: A tag with the attribute that makes it a link to the page's own address, and where it leads.
 CANONICAL = (r"""(?is)<link\b[^>]*\brel\s*=\s*["']?canonical\b[^>]*>""", r"""(?is)\bhref\s*=\s*["']?([^"'\s>]+)""")
+BASE = (r"(?is)<base\b[^>]*>", CANONICAL[1])
 REFRESH = (r"""(?is)<meta\b[^>]*\bhttp-equiv\s*=\s*["']?refresh\b[^>]*>""", r"""(?is)\burl\s*=\s*["']?([^"'\s>]+)""")
 
 
@@ -59,21 +64,36 @@ def matching_rule(url: Column, rules: tuple[UrlRule, ...]) -> Column:
     return F.array_max(F.array(*each))
 
 
+def _target(page: str, base: str, to: str) -> str | None:
+    """Where the attribute ``to`` leads from ``page``, whose base address is ``base`` if it has one."""
+    try:
+        target = urljoin(urljoin(page, unescape(base)), unescape(to))
+        return target if urlsplit(target).netloc else None
+    except ValueError:  # malformed
+        return None
+
+
 def alias_links(pages: DataFrame) -> DataFrame:
     """``source`` and ``target`` URLs, without fragments, of canonical links and refreshes in ``html``.
 
-    Targets may be absolute, or relative to the scheme or host; others are left out."""
-    url = _whole(F.col("url"))
-    root = F.regexp_extract(url, r"(?s)^.*?://[^/?#]*", 0)
-    links = pages.select(url.alias("source"), root.alias("root"), F.explode(F.array(
-        *(F.regexp_extract(F.regexp_extract("html", tag, 0), where, 1) for tag, where in (CANONICAL, REFRESH)))).alias("to"))
-    target = (F.when(F.col("to").startswith("//"), F.concat(F.regexp_extract("root", r"^[^/]*", 0), "to"))
-              .when(F.col("to").startswith("/"), F.concat("root", "to")).when(F.col("to").contains("://"), F.col("to")))
-    return links.select("source", _whole(target).alias("target")).where("source <> target")
+    Relative targets are resolved like a browser does; those that lead to no host are left out."""
+    def resolve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            targets = [_target(*row) for row in zip(*(column.to_pylist() for column in batch.columns))]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(targets, pa.string())], ["source", "target"])
+
+    attribute = lambda tag, where: F.regexp_extract(F.regexp_extract("html", tag, 0), where, 1)
+    links = pages.where("url is not null and html is not null").select(
+        "url", attribute(*BASE).alias("base"), F.explode(F.array(attribute(*CANONICAL), attribute(*REFRESH))).alias("to"))
+    links = links.where("to <> ''").mapInArrow(resolve, "source string, target string")
+    return links.select(_whole(F.col("source")).alias("source"), _whole(F.col("target")).alias("target")).where("source <> target")
 
 
 def _whole(url: Column) -> Column:
-    return F.regexp_extract(url, r"(?s)^[^#]*", 0)
+    """``url`` without its fragment, A-Z in lower case up to the end of the host."""
+    whole = F.regexp_extract(url, r"(?s)^[^#]*", 0)
+    root = F.regexp_extract(whole, r"(?s)^.*?://[^/?]*", 0)
+    return F.concat(F.translate(root, CAPITALS, CAPITALS.lower()), F.substr(whole, F.length(root) + 1))
 
 
 def blocked_aliases(links: DataFrame, rules: tuple[UrlRule, ...]) -> DataFrame:

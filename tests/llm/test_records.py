@@ -35,6 +35,18 @@ def test_blocks_reach_aliases(spark):
     assert verdicts(redirects=redirects)[-1] == (5, "block")
 
 
+def test_aliases_are_resolved(spark):
+    link = '<html>{}<link rel="canonical" href="{}"></html>'.format
+    cases = [("http://a.org/x/1?q#f", link("", "next.html"), "http://a.org/x/next.html"), ("http://a.org/x/1?q", link("", "?id=2&amp;p=3"), "http://a.org/x/1?id=2&p=3"),
+             ("http://a.org/x/1", link("", "../Y"), "http://a.org/Y"), ("http://a.org/x/1", link("", "HTTP://B.org/Y"), "http://b.org/Y"),
+             ("http://a.org/x/1", link('<base href="/z/">', "2"), "http://a.org/z/2"), ("http://a.org/x/1", link("", "mailto:b"), None),
+             ("http://a.org/x/1", link("", "http://[b"), None), ("a.org/x", link("", "2"), None), (None, link("", "2"), None)]
+    pages = spark.createDataFrame([(i, url, html) for i, (url, html, _) in enumerate(cases)], "page_id long, url string, html string")
+    assert sorted(r.target for r in url_rules.alias_links(pages).collect()) == sorted(target for *_, target in cases if target)
+    pages = spark.createDataFrame([(1, "http://A.org/x/1", link("", "2?a&amp;b")), (2, "http://a.ORG/x/2?a&b", link("", "http://C.net/es/"))], pages.schema)
+    assert {r.verdict for r in url_rules.judge_urls(pages).collect()} == {"block"}
+
+
 def test_archives_round_trip(spark):
     draw = random.Random(0)
     html = [f"<p>{' '.join(draw.choices(['one', 'two', 'three', 'é'], k=60))}</p>" for _ in range(300)]
