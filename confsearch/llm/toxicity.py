@@ -20,14 +20,22 @@ CATEGORIES = {"low_quality": "quality = 0", "toxic": "toxic = 1"}
 #: Labelled documents that the models are trained on, and the most frequent terms that they know.
 TRAINING_ROWS, TERMS = 10_000, 1 << 15
 FOLDS = 3
+#: A letter of a script that is written without spaces between words.
+UNSPACED = "[" + "".join(rf"\p{{Is{script}}}" for script in (
+    "Han", "Hiragana", "Katakana", "Bopomofo", "Yi", "Thai", "Lao", "Khmer", "Myanmar", "Tai_Le", "New_Tai_Lue", "Tai_Tham")) + "]"
 
 
 def terms(text: Column) -> Column:
     """Different word stems of a text: its words in lower case, cut to 4 letters.
 
-    Cut words stand for all their inflections and need no dictionary of a language."""
+    Cut words stand for all their inflections and need no dictionary of a language. Where no spaces
+    tell words apart, every 1 to 4 letters in a row are a term."""
     words = F.array_distinct(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{M}]+"))
-    return F.array_distinct(F.transform(words, lambda w: F.substring(w, 1, 4)))
+    parts = lambda w: F.flatten(F.transform(F.sequence(F.lit(1), F.length(w)), lambda i: F.array(
+        *(F.substr(w, i, F.lit(n)) for n in range(1, 5)))))
+    stem = lambda w: F.substring(w, 1, 4)
+    mixed = F.flatten(F.transform(words, lambda w: F.when(w.rlike(UNSPACED), parts(w)).otherwise(F.array(stem(w)))))
+    return F.array_distinct(F.when(text.rlike(UNSPACED), mixed).otherwise(F.transform(words, stem)))
 
 
 class Chain:

@@ -178,6 +178,13 @@ def test_toxicity_on_unseen_documents(spark):
     assert toxicity.drop_toxic(docs, labels.limit(0)).count() == len(rows) + 1
 
 
+def test_terms_of_unspaced_text(spark):
+    texts = spark.createDataFrame([("山川木水火土混蛋日月",), ("Inflected words, INFLECTION",), (None,)], "text string")
+    spaceless, words, none = (set(r[0]) for r in texts.select(toxicity.terms(F.col("text"))).collect())
+    assert spaceless == {"山川木水火土混蛋日月"[i:i + n] for i in range(10) for n in range(1, 5)}
+    assert words == {"infl", "word"} and none == {""}
+
+
 def test_best_fit_decreasing():
     assert sharding.best_fit_decreasing([4, 8, 1, 4, 2, 1], 10) == [1, 0, 1, 1, 0, 1]
     draw = random.Random(4)
