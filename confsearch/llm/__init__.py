@@ -13,6 +13,9 @@ Each module holds one operator with a general interface on DataFrames, and a thi
 * ``near_duplicates``  -- SimHash fingerprints linked through Golay codes
 * ``mixing``           -- copies per document so that sources reach target shares
 * ``vantage_search``   -- nearest neighbours in vantage-point trees
+* ``lexicon_prints``   -- document fingerprints from words of middling frequency
+* ``spelling``         -- misspelt words led to the form that most texts use
+* ``hard_negatives``   -- vectors of other labels that score nearly as well as a positive
 
 ``components`` and ``tables`` are shared by several of them.
 """
