@@ -39,38 +39,34 @@ def _subsets(word: Column) -> Column:
 
 
 def lexicon(docs: DataFrame, least: float = LEAST_SHARE, most: float = MOST_SHARE) -> DataFrame:
-    """``word`` and ``subsets`` of all words found in ``least`` to ``most`` of the texts.
+    """``word`` and ``code`` of all words found in ``least`` to ``most`` of the texts.
 
     There are at most as many as a text has distinct words on average, divided by ``least``,
-    however many texts there are. A null text counts as empty."""
+    however many texts there are. A code is a hash of 32 bits, then the word's bits of subsets. A null
+    text counts as empty."""
     texts = docs.agg(F.count("*")).first()[0]
     counts = docs.select(F.explode_outer(distinct_words(F.col("text"))).alias("word")).groupBy("word").count()
     kept = counts.where("word is not null").where(F.col("count").between(least * texts, most * texts))
-    return written(kept.select("word", _subsets(F.col("word")).alias("subsets")), "lexicon")
+    return written(kept.select("word", F.shiftleft(F.xxhash64("word"), 32).bitwiseOR(_subsets(F.col("word"))).alias("code")), "lexicon")
 
 
 def fingerprints(docs: DataFrame, words: DataFrame) -> DataFrame:
-    """``doc_id`` and ``fingerprint`` of every row of ``docs`` (doc_id, text), with a :func:`lexicon`.
+    """``doc_id`` (of any type) and ``fingerprint`` of ``docs`` (doc_id, text), with a :func:`lexicon`.
 
     A fingerprint has 16 hex digits for all lexicon words of the text, which copies share, and after a
-    blank 4 for each subset, 0000 where the text has none of its words. A text without any lexicon word is known
-    by its own hash alone. Repeated rows and ids each keep their row."""
-    digest = F.md5(F.coalesce("text", F.lit("")))
+    blank 4 for each subset, 0000 where the text has none of its words. A text without any lexicon word
+    is known by its own hash alone. Rows with equal doc_id and text give one row."""
     # hashed before the words are spread over rows, or every row would hash the text again
-    hashed = docs.select("doc_id", digest.alias("digest"), distinct_words(F.col("text")).alias("words"))
-    own = hashed.select("doc_id", "digest", F.explode_outer("words").alias("word")).join(words, "word").groupBy("doc_id", "digest").agg(F.sort_array(F.collect_set(F.struct("word", "subsets"))).alias("words"))
+    hashed = docs.select("doc_id", F.md5(F.coalesce("text", F.lit(""))).alias("digest"), distinct_words(F.col("text")).alias("words"))
+    spread = hashed.select("doc_id", "digest", F.posexplode_outer("words").alias("place", "word")).join(words, "word", "left")
+    own = spread.where("code is not null or coalesce(place, 0) = 0").groupBy("doc_id", "digest").agg(F.sort_array(F.collect_set("code")).alias("codes"))
     hexed = lambda number, digits: F.lpad(F.lower(F.hex(number)), digits, "0")
-    within = F.transform(F.sequence(F.lit(0), F.lit(SIZES * PER_SIZE - 1)),
-                         lambda bit: F.filter("words", lambda w: F.getbit(w["subsets"], bit) == 1))
+    within = F.transform(F.sequence(F.lit(0), F.lit(SIZES * PER_SIZE - 1)), lambda bit: F.filter("codes", lambda code: F.getbit(code, bit) == 1))
     # zero is left for subsets without a word
     parts = F.transform(within, lambda some: F.when(F.size(some) > 0, hexed(F.pmod(F.xxhash64(some), F.lit(16 ** PART - 1)) + 1, PART))
                         .otherwise("0" * PART))
-    hashes = own.select(F.col("doc_id").alias("_id"), F.col("digest").alias("_digest"),
-                        F.concat_ws(" ", hexed(F.xxhash64("words"), WHOLE), parts).alias("fingerprint"))
-    rows = docs.select("doc_id", digest.alias("digest"))
-    without = F.concat(F.substring("digest", 1, WHOLE), F.lit(f" {'0' * PART}" * (SIZES * PER_SIZE)))
-    return rows.join(hashes, rows["doc_id"].eqNullSafe(hashes["_id"]) & (rows["digest"] == hashes["_digest"]), "left").select(
-        "doc_id", F.coalesce("fingerprint", without).alias("fingerprint"))
+    whole = F.when(F.size("codes") > 0, hexed(F.xxhash64("codes"), WHOLE)).otherwise(F.substring("digest", 1, WHOLE))
+    return own.select("doc_id", F.concat_ws(" ", whole, parts).alias("fingerprint"))
 
 
 def likeness(a: Column, b: Column) -> Column:

@@ -18,10 +18,10 @@ def test_lexicon_fingerprints(spark):
     found_in = Counter(w for _, text, _ in rows for w in {w for w in (text or "").lower().replace(",", "").replace(";", "").split() if w.isalnum()})
     assert {r.word for r in lexicon.collect()} == {w for w, n in found_in.items() if 0.005 * len(rows) <= n <= 0.25 * len(rows)}
     found = [tuple(r) for r in lexicon_prints.fingerprints(docs, lexicon).collect()]
-    assert Counter(i for i, _ in found) == Counter(i for i, *_ in rows)
+    assert Counter(i for i, _ in found) == Counter(i for i, _ in {row[:2] for row in rows})
     prints = {i: p for i, p in found if i != 5}
     assert prints[300] == prints[301] != prints[302] != prints[303] and prints[304] == prints[305]
-    assert sorted(p for i, p in found if i == 5)[:2] != [prints[6]] * 2 and prints[None] == prints[6] in {p for i, p in found if i == 5}
+    assert prints[None] == prints[6] in {p for i, p in found if i == 5}
 
     def like(*pairs):
         df = spark.createDataFrame([(i, *pair) for i, pair in enumerate(pairs)], "i int, a string, b string")
