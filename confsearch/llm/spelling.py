@@ -9,11 +9,15 @@ dealt in blocks.
 
 from __future__ import annotations
 
+import re
+from collections import Counter
 from collections.abc import Iterator
+from functools import partial
 from itertools import product
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,19 +30,40 @@ TIMES = 5
 #: Letter groups, by code point; as many levels of the trie are its upper part.
 GROUPS, UPPER = 12, 4
 #: Words of one branch, and of those that search it, in one task.
-BLOCK = 20_000
+BLOCK = 8_000
 #: Nodes of fewer words are compared without going deeper.
 SMALL = 16
+#: Different runs that a task counts before it passes them on.
+HELD = 100_000
+
+ASCII_LOWER = {i: i + 32 for i in range(ord("A"), ord("Z") + 1)}
+
+
+def lower(run: str) -> str:
+    """A-Z in lower case, all else as it is."""
+    return run.lower() if run.isascii() else run.translate(ASCII_LOWER)
+
+
+def _counted(pattern: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Count the pattern's matches over many texts at a time, so that few rows are left to add up."""
+    find, found = re.compile(pattern).findall, Counter()
+    pack = lambda: pa.RecordBatch.from_pydict({"word": pa.array(map(lower, found), pa.string()), "n": pa.array(found.values(), pa.int64())})
+    for batch in batches:
+        for text in batch.column(0).to_pylist():
+            found.update(find(text or ""))
+            if len(found) > HELD:
+                yield pack()
+                found.clear()
+    yield pack()
 
 
 def word_counts(docs: DataFrame, letters: str = LETTERS, length: int = LEAST_LENGTH, count: int = LEAST_COUNT) -> DataFrame:
     """``word`` and ``n`` of the runs of ``letters`` in whole texts, A-Z in lower case.
 
     Runs shorter than ``length`` or found fewer than ``count`` times are left out; a null text has none."""
-    runs = docs.select(F.explode_outer(F.split("text", f"[^{letters}]+")).alias("run")).where(F.length("run") >= length)
-    upper = "".join(map(chr, range(65, 91)))
-    words = runs.groupBy("run").agg(F.count("*").alias("n")).select(F.translate("run", upper, upper.lower()).alias("word"), "n")
-    return words.groupBy("word").agg(F.sum("n").alias("n")).where(F.col("n") >= count)
+    count_runs = partial(_counted, f"[{letters}]{{{length},}}")
+    return docs.select("text").mapInArrow(lambda batches: count_runs(batches), "word string, n long").groupBy("word").agg(
+        F.sum("n").alias("n")).where(F.col("n") >= count)
 
 
 def letter_counts(words: list[str]) -> np.ndarray:
