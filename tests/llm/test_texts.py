@@ -237,4 +237,16 @@ def test_mixing(spark):
     for row in rows:
         assert found[row].copies <= 3 and found[row].target == pytest.approx(target[row[1]])
         taken[row[1]] += found[row].copies * row[2]
-    assert all(abs(taken[s] - target[s]) <= 300 for s in order)
+    assert all(abs(taken[s] - target[s]) <= 5 for s in order)
+
+
+def test_mixing_makes_up_for_very_long_documents(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "CHUNK", 50)
+    monkeypatch.setattr(mixing, "FAN_IN", 3)
+    monkeypatch.setattr(mixing, "LONG", 100)
+    draw = random.Random(3)
+    rows = [(1000 * s + i, f"s{s}", 20_000 if i == 0 else draw.randrange(1, 200)) for s in range(6) for i in range(600)]
+    found = mixing.document_copies(spark.createDataFrame(rows, "doc_id long, source string, size long")).toPandas()
+    assert len(found) == len(rows) and found["copies"].between(0, 3).all()
+    taken = (found["copies"] * found["size"]).groupby(found["source"]).sum()
+    assert ((taken / found.groupby("source")["target"].first() - 1).abs() < 0.01).all()
