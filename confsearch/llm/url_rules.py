@@ -74,7 +74,7 @@ def _target(page: str, base: str, to: str) -> str | None:
 
 
 def alias_links(pages: DataFrame) -> DataFrame:
-    """``source`` and ``target`` URLs, without fragments, of canonical links and refreshes in ``html``.
+    """``source`` and ``target`` URLs, without fragments, of all canonical links and refreshes in ``html``.
 
     Relative targets are resolved like a browser does; those that lead to no host are left out."""
     def resolve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -82,9 +82,10 @@ def alias_links(pages: DataFrame) -> DataFrame:
             targets = [_target(*row) for row in zip(*(column.to_pylist() for column in batch.columns))]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(targets, pa.string())], ["source", "target"])
 
-    attribute = lambda tag, where: F.regexp_extract(F.regexp_extract("html", tag, 0), where, 1)
+    attributes = lambda tag, where: F.transform(F.regexp_extract_all("html", F.lit(tag), F.lit(0)), lambda found: F.regexp_extract(found, where, 1))
+    base = F.regexp_extract(F.regexp_extract("html", BASE[0], 0), BASE[1], 1)  # only the first base address of a page counts
     links = pages.where("url is not null and html is not null").select(
-        "url", attribute(*BASE).alias("base"), F.explode(F.array(attribute(*CANONICAL), attribute(*REFRESH))).alias("to"))
+        "url", base.alias("base"), F.explode(F.concat(attributes(*CANONICAL), attributes(*REFRESH))).alias("to"))
     links = links.where("to <> ''").mapInArrow(resolve, "source string, target string")
     return links.select(_whole(F.col("source")).alias("source"), _whole(F.col("target")).alias("target")).where("source <> target")
 
