@@ -16,7 +16,7 @@ from __future__ import annotations
 import base64
 import os
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -29,8 +29,6 @@ from confsearch.llm.tables import read, with_running_total, written
 START, END = "<|im_start|>", "<|im_end|>"
 #: How the tokenizer's vocabulary splits a text into pieces.
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Characters that are encoded at a time; a single piece of many thousands would take very long.
-STRETCH = 4_096
 
 
 def escape(text: str) -> str:
@@ -46,11 +44,6 @@ def _encoding(ranks: bytes) -> tiktoken.Encoding:
     return tiktoken.Encoding("chat", pat_str=PIECES, mergeable_ranks=known, special_tokens={START: len(known), END: len(known) + 1})
 
 
-def _encoder(ranks: bytes) -> Callable[[str], list[int]]:
-    encoding = _encoding(ranks)
-    return lambda text: [token for i in range(0, len(text), STRETCH) for token in encoding.encode_ordinary(text[i:i + STRETCH])]
-
-
 def format_chats(turns: DataFrame, tokenizer: str) -> tuple[DataFrame, DataFrame]:
     """``turns`` has conv_id, turn, role and text; ``tokenizer`` is the path of a file of token ranks.
 
@@ -78,7 +71,7 @@ def format_chats(turns: DataFrame, tokenizer: str) -> tuple[DataFrame, DataFrame
         F.col("s.keys").alias("key"), "s.said.role", "s.said.text").dropDuplicates(["key"])
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoded = _encoder(ranks.value)
+        encoded = _encoding(ranks.value).encode_ordinary
         start = len(ranks.value.splitlines())
         for batch in batches:
             rows = []

@@ -47,6 +47,13 @@ def test_aliases_are_resolved(spark):
     assert {r.verdict for r in url_rules.judge_urls(pages).collect()} == {"block"}
 
 
+def test_every_alias_of_a_page_counts(spark):
+    html = "".join(f'<link rel=canonical href="http://a.org/{i}">' for i in range(3)) + "".join(
+        f'<meta http-equiv=refresh content="0; url=http://b.org/{i}">' for i in range(2))
+    pages = spark.createDataFrame([(1, "http://c.org/", html)], "page_id long, url string, html string")
+    assert sorted(r.target for r in url_rules.alias_links(pages).collect()) == [*(f"http://a.org/{i}" for i in range(3)), "http://b.org/0", "http://b.org/1"]
+
+
 def test_archives_round_trip(spark):
     draw = random.Random(0)
     html = [f"<p>{' '.join(draw.choices(['one', 'two', 'three', 'é'], k=60))}</p>" for _ in range(300)]
@@ -126,6 +133,8 @@ def test_chat_trees(spark):
     tree = sorted(tree.collect(), key=lambda r: r.start)
     assert len(tree) == 6  # conversations 1 and 2 are equal
     assert [r.start for r in tree] == np.cumsum([0, *(len(r.tokens) for r in tree[:-1])]).tolist()
+    whole = chat_tree._encoding(open(tokenizer, "rb").read()).encode_ordinary("a" * 20_000 + " " * 9_000)
+    assert any([token for token, trained in zip(r.tokens, r.loss_mask) if trained] == whole for r in tree)  # long texts aren't cut
     for r in tree:
         before = sum(a.end - a.start for a in r.attends)
         assert r.position_ids == list(range(before, before + len(r.tokens)))
