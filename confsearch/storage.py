@@ -44,25 +44,29 @@ def exists(spark: SparkSession, path: str) -> bool:
     return target.getFileSystem(spark._jsc.hadoopConfiguration()).exists(target)
 
 
-def versions(spark: SparkSession, folder: str) -> list[str]:
-    """Completely written versions of a table that :func:`publish` keeps in ``folder``, oldest first."""
+def _names(spark: SparkSession, folder: str) -> list[str]:
     if not exists(spark, folder):
         return []
     path = spark._jvm.org.apache.hadoop.fs.Path(folder)
-    names = sorted(f.getPath().getName() for f in path.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(path))
-    return [f"{folder}/{name}" for name in names if exists(spark, f"{folder}/{name}/_SUCCESS")]
+    return sorted(f.getPath().getName() for f in path.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(path))
+
+
+def versions(spark: SparkSession, folder: str) -> list[str]:
+    """Completely written versions of a table that :func:`publish` keeps in ``folder``, oldest first."""
+    return [f"{folder}/{name}" for name in _names(spark, folder) if exists(spark, f"{folder}/{name}/_SUCCESS")]
 
 
 def publish(df: DataFrame, folder: str) -> DataFrame:
     """Write ``df`` as the next version of the table in ``folder`` and return what was written.
 
     Earlier versions stay, so readers are never left without a table, and ``df`` may read them."""
-    path = f"{folder}/{len(versions(df.sparkSession, folder)) + 1:06d}-{uuid.uuid4().hex}"
+    before = _names(df.sparkSession, folder)
+    path = f"{folder}/{int(before[-1].split('-')[0]) + 1 if before else 1:06d}-{uuid.uuid4().hex}"
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
 def latest(spark: SparkSession, folder: str) -> DataFrame | None:
     """The last published version of the table in ``folder``, if there is one."""
-    found = versions(spark, folder)
-    return spark.read.parquet(found[-1]) if found else None
+    last = next((name for name in reversed(_names(spark, folder)) if exists(spark, f"{folder}/{name}/_SUCCESS")), None)
+    return spark.read.parquet(f"{folder}/{last}") if last else None
