@@ -33,6 +33,8 @@ GROUPS, UPPER = 12, 4
 BLOCK = 8_000
 #: Nodes of fewer words are compared without going deeper.
 SMALL = 16
+#: Characters by which words are compared all at once, and the pairs in memory at a time.
+WIDTH, PAIRS = 32, 50_000
 #: Different runs that a task counts before it passes them on.
 HELD = 100_000
 
@@ -133,20 +135,44 @@ class Trie:
                 self._descend(low + start, low + end, level + 1, asked[left], more[left], less[left])
 
 
+def _ends(words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The words' lengths, and the code points of their first and, from the back, last WIDTH characters."""
+    points = lambda parts: np.array(parts, f"U{WIDTH}").view(np.uint32).reshape(-1, WIDTH)
+    return np.fromiter(map(len, words), np.int64, len(words)), points([w[:WIDTH] for w in words]), points([w[:-WIDTH - 1:-1] for w in words])
+
+
+def verified(words: np.ndarray, others: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """For each pair of positions ``a`` in ``words`` and ``b`` in ``others``, whether they are one edit apart.
+
+    That is so if what both words have in common at the start and at the end covers all but one
+    character of the longer one. Words of more than WIDTH characters are compared one by one."""
+    own, theirs, near = _ends(words), _ends(others), np.zeros(len(a), bool)
+
+    def shared(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+        differ = x != y
+        first = differ.argmax(axis=1)
+        return np.where(differ[np.arange(len(differ)), first], first, WIDTH)
+
+    for i in range(0, len(a), PAIRS):
+        x, y = a[i:i + PAIRS], b[i:i + PAIRS]
+        long, short = np.maximum(own[0][x], theirs[0][y]), np.minimum(own[0][x], theirs[0][y])
+        start, end = shared(own[1][x], theirs[1][y]), shared(own[2][x], theirs[2][y])
+        found = (long - short <= 1) & (start < long) & (start + end >= long - 1)
+        for j in np.flatnonzero(long > WIDTH):
+            found[j] = one_edit(words[x[j]], others[y[j]])
+        near[i:i + PAIRS] = found
+    return near
+
+
 def _near_in_branch(own: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
     if own.empty or asked.empty:
         return pd.DataFrame({"a": [], "n_a": [], "b": [], "n_b": []})
     trie, words = Trie(own["word"].tolist()), np.array(asked["word"], object)
     a, b = trie.near(list(words))
-    # an edit leaves the first or the last half of a word as it is
-    half = min(map(len, [*own["word"], *words])) // 2
-    ends = lambda some: (pd.factorize(np.concatenate([[w[:half] for w in each] for each in some]))[0],
-                         pd.factorize(np.concatenate([[w[len(w) - half:] for w in each] for each in some]))[0])
-    first, last = ends([trie.words, words])
-    some = (first[a] == first[b + len(trie.words)]) | (last[a] == last[b + len(trie.words)])
-    same = (trie.counts[a, :UPPER] == trie.asked[b, :UPPER]).all(axis=1)  # both words search this branch
-    a, b = trie.words[a[some]], words[b[some]]
-    pairs = [(x, y) for x, y, both in zip(a, b, same[some]) if (x < y or not both) and one_edit(x, y)]
+    near = verified(trie.words, words, a, b)
+    a, b = a[near], b[near]
+    both = (trie.counts[a, :UPPER] == trie.asked[b, :UPPER]).all(axis=1)  # both words search this branch
+    pairs = [(x, y) for x, y, twice in zip(trie.words[a], words[b], both) if x < y or not twice]
     counts = dict(zip(own["word"], own["n"])) | dict(zip(asked["word"], asked["n"]))
     return pd.DataFrame([(x, counts[x], y, counts[y]) for x, y in pairs], columns=["a", "n_a", "b", "n_b"])
 

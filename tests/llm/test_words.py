@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from confsearch.llm import lexicon_prints, spelling
@@ -65,3 +66,11 @@ def test_spelling_variants(spark, monkeypatch):
         assert {r.word: tuple(r)[1:] for r in spelling.spelling_variants(docs, length=3, count=2).collect()} == want
     assert len({v[1] for v in want.values()}) < len(want) and any(v[1] not in (w, v[0]) for w, v in want.items())
     assert spelling.spelling_variants(docs.limit(0)).isEmpty()
+
+
+def test_pairs_are_verified_together():
+    draw = random.Random(2)
+    words = sorted({"".join(draw.choice("aé") for _ in range(draw.choice([1, 2, 3, 4, 31, 32, 33]))) for _ in range(60)} | {"a" * n for n in range(29, 36)})
+    words = np.array([*words, *(w[:5] + "x" + w[5:] for w in words), *(w[:-1] + "x" for w in words)], object)
+    a, b = map(np.ravel, np.indices((len(words), len(words))))
+    assert spelling.verified(words, words, a, b).tolist() == [one_edit(words[i], words[j]) for i, j in zip(a, b)]
