@@ -237,6 +237,32 @@ def test_posteriors_keep_every_sample(spark):
     assert fit.jitter > gp.JITTER
 
 
+HISTORY = "study_id bigint, position bigint, x array<double>, loss double"
+SAMPLES = "study_id bigint, chain_id int, sample_id int, mean double, amp2 double, noise double, ls array<double>"
+
+
+def test_fits_are_no_longer_than_their_history(spark):
+    history = spark.createDataFrame([(1, i, [i / 50, (i * 7 % 50) / 50], 0.01 * i) for i in range(50)], HISTORY)
+    fit = gp.fit_posteriors(history, spark.createDataFrame([(1, 0, 0, 0.2, 0.5, 0.01, [0.5, 0.5])], SAMPLES)).first()
+    numbers = sum(np.size(np.array(v, float)) for v in fit if isinstance(v, list))
+    assert numbers <= 50 * 3 + 2  # scaled points, weights and length scales, but no square matrix
+
+
+def test_points_of_studies_without_fits_are_left_out(spark):
+    history = spark.createDataFrame([(1, i, [i / 9, 0.5], 0.1 * i) for i in range(9)], HISTORY)
+    fits = gp.fit_posteriors(history, spark.createDataFrame([(1, 0, 0, 0.2, 0.5, 0.01, [0.5, 0.5])], SAMPLES))
+    points = spark.createDataFrame([(s, 10 * s + k, [0.1 * k, 0.2]) for s in range(1, 9) for k in range(3)], "study_id bigint, candidate_id bigint, z array<double>")
+    assert {r["candidate_id"] for r in gp.score_points(points, fits).collect()} == {10, 11, 12}
+
+
+def test_samples_of_one_study_are_dealt_to_several_tasks(spark):
+    history = spark.createDataFrame([(1, i, [i / 20], 0.01 * i) for i in range(20)], HISTORY)
+    chains = spark.createDataFrame([(1, c, i, 0.1, 0.5, 0.01, [0.5 + i / 100]) for c in range(3) for i in range(40)], SAMPLES)
+    found = gp.log_likelihoods(history, chains, spark.createDataFrame([(1, 1)], "study_id bigint, d int"))
+    tasks = found.withColumn("task", F.spark_partition_id()).toPandas()
+    assert len(tasks) == 120 and tasks.task.nunique() > 1
+
+
 def test_both_category_decoders_agree_on_borders(spark):
     rows = [(k / n, n) for n in range(2, 12) for k in range(n + 1)]
     df = spark.createDataFrame(rows, "x double, n int")
