@@ -263,6 +263,15 @@ def test_samples_of_one_study_are_dealt_to_several_tasks(spark):
     assert len(tasks) == 120 and tasks.task.nunique() > 1
 
 
+def test_a_step_does_not_repeat_the_last_likelihood(monkeypatch):
+    draw = np.random.default_rng(5)
+    x = draw.random((12, 2))
+    asked, plain = [], gp.log_marginal
+    monkeypatch.setattr(gp, "log_marginal", lambda x, y, *at: asked.append([float(v) for a in at for v in np.atleast_1d(a)]) or plain(x, y, *at))
+    gp.sample_hypers(x, x[:, 0], {"mean": 0.5, "amp2": 0.5, "noise": 0.01, "ls": [0.5, 0.5]}, 5, 0, False, draw)
+    assert asked and all(a != b for a, b in zip(asked, asked[1:]))
+
+
 def test_both_category_decoders_agree_on_borders(spark):
     rows = [(k / n, n) for n in range(2, 12) for k in range(n + 1)]
     df = spark.createDataFrame(rows, "x double, n int")
