@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -36,12 +35,11 @@ class _Surrogates:
         projected = points.feedback_projection(hist.study_history(t.trials, t.space_dims), self.spaces)
         projected = projected.join(self.keys, "study_id").persist()
         summary = projected.groupBy("study_id", "seed").agg(F.count("*").alias("n"), F.min("loss").alias("best")).collect()
-        self.sizes = {r["study_id"]: r["n"] for r in summary}
-        self.best = spark.createDataFrame([(r["study_id"], r["best"]) for r in summary], "study_id long, best double")
+        self.best = spark.createDataFrame([(r["study_id"], r["n"], r["best"]) for r in summary], "study_id long, n_history long, best double")
         self.folder = model_dir or work_dir(spark, "forests")
-        self.models = forest.fit_forests(projected, self.spaces, {r["study_id"]: r["seed"] for r in summary}, self.folder)
+        self.grown = forest.fit_forests(projected, self.spaces, {r["study_id"]: r["seed"] for r in summary}, self.folder)
         projected.unpersist()
-        self.nodes = forest.saved_nodes(spark, self.folder) if self.models else spark.createDataFrame([], forest.NODES)
+        self.nodes = forest.saved_nodes(spark, self.folder)
 
     def pool(self) -> DataFrame:
         pool = points.usable_pool(self.t.cand_pool, valid_spaces(self.t.space_dims, self.t.studies))
@@ -50,8 +48,8 @@ class _Surrogates:
     def _placed(self, df: DataFrame) -> DataFrame:
         return df.withColumn("z", forest.forest_coordinates(points.surrogate_coordinates(F.col("u"), F.col("dims")), F.col("dims")))
 
-    def score(self, df: DataFrame) -> DataFrame:
-        return forest.score_points(df, self.nodes, self.best)
+    def score(self, df: DataFrame, nodes: DataFrame | None = None) -> DataFrame:
+        return forest.score_points(df, self.nodes if nodes is None else nodes, self.best)
 
     def scorer(self, moves: DataFrame) -> DataFrame:
         return self.score(self._placed(moves.join(self.spaces, "study_id")).drop("dims", "d")).withColumnRenamed("ei", "score")
@@ -70,10 +68,8 @@ class _Surrogates:
 def forest_surrogate_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per forest study: history size, forest shape and feature importances."""
     s = _Surrogates(spark, data_dir)
-    rows = [(sid, s.sizes[sid], m.getNumTrees, int(m.totalNumNodes), max(t.depth for t in m.trees),
-             [float(v) for v in m.featureImportances.toArray()]) for sid, m in s.models.items()]
-    return spark.createDataFrame(rows, "study_id bigint, n_history bigint, num_trees int, total_nodes int, "
-                                       "max_depth int, importances array<double>")
+    return forest.forest_shapes(s.nodes, s.spaces).join(s.best.select("study_id", "n_history"), "study_id").select(
+        "study_id", "n_history", "num_trees", "total_nodes", "max_depth", "importances")
 
 
 def forest_candidate_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,18 +102,15 @@ def forest_suggest(spark: SparkSession, data_dir: str, n: int = 10, max_steps: i
 
 
 def forest_model_save_load(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
-    """Save every study's forest in a new folder below ``model_dir`` and compare what the saved trees
-    predict with the fitted model, for all pool points."""
+    """Save the forests of all studies in a new folder below ``model_dir`` and compare what the saved trees
+    predict with what the fitted ones do, for all pool points."""
     s = _Surrogates(spark, data_dir, work_dir(spark, "forests") if model_dir is None else f"{model_dir}/{uuid.uuid4().hex}")
-    pool = s.pool().persist()
+    pool = s.pool()
     saved = s.score(pool).select("study_id", "candidate_id", "mu")
-    fitted = spark.createDataFrame([], "study_id long, candidate_id long, prediction double")
-    for sid, model in s.models.items():
-        own = pool.where(F.col("study_id") == sid).withColumn("features", array_to_vector("z"))
-        fitted = fitted.unionByName(model.transform(own).select("study_id", "candidate_id", "prediction"))
+    fitted = s.score(pool, s.grown).select("study_id", "candidate_id", F.col("mu").alias("prediction"))
     compared = saved.join(fitted, ["study_id", "candidate_id"]).groupBy("study_id").agg(
         F.count("*").alias("candidates"), F.max(F.abs(F.col("mu") - F.col("prediction"))).alias("max_abs_diff"))
-    return compared.select("study_id", F.concat(F.lit(f"{s.folder}/study_id="), "study_id").alias("path"), "candidates",
+    return compared.select("study_id", F.lit(f"{s.folder}/nodes").alias("path"), "candidates",
                            "max_abs_diff", (F.col("max_abs_diff") < 1e-12).alias("identical"))
 
 

@@ -3,6 +3,7 @@
 from collections import defaultdict
 from statistics import NormalDist
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -32,6 +33,41 @@ def test_categories_are_split_as_categories(spark, tmp_path):
     assert mu[1] < 0.4 < min(mu[0], mu[2])
 
 
+def test_forests_of_many_studies_share_their_jobs(spark, tmp_path):
+    studies = range(24)
+    rows = [(s, [i / 20, float(i % 2)], i * s % 7 / 7) for s in studies for i in range(20)]
+    spaces = [(s, [("continuous", None), ("binary", 2)]) for s in studies]
+    spark.sparkContext.setJobGroup("forests", "")
+    forest.fit_forests(spark.createDataFrame(rows, "study_id long, x array<double>, loss double"),
+                       spark.createDataFrame(spaces, "study_id long, dims array<struct<kind: string, n: int>>"), {s: s for s in studies}, str(tmp_path))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert forest.saved_nodes(spark, str(tmp_path)).select("study_id").distinct().count() == len(studies)
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("forests")) < len(studies)
+
+
+def test_splits_lower_the_variance_most():
+    draw = np.random.default_rng(3)
+    x = np.stack([draw.random(30).round(2), draw.integers(0, 4, 30)], axis=1)
+    y = draw.random(30) + (x[:, 1] == 2) + x[:, 0]
+    taken = np.random.default_rng(8).integers(30, size=30)
+    nodes = {n[0]: n for n in forest.grow_tree(x, y, np.array([False, True]), np.random.default_rng(8))}
+    values = np.unique(x[:, 0])
+    sides = [x[:, 0] <= v for v in (values[1:] + values[:-1]) / 2] + [np.isin(x[:, 1], [v for v in range(4) if m >> v & 1]) for m in range(1, 15)]
+    spread = lambda rows: len(rows) * y[rows].var()
+    gains = [spread(taken) - spread(taken[s[taken]]) - spread(taken[~s[taken]]) for s in sides if 3 <= s[taken].sum() <= 27]
+    assert nodes[0][-1] == pytest.approx(max(gains))
+
+    def check(number, rows):
+        _, mean, left, right, dim, threshold, listed, *_ = nodes[number]
+        assert len(rows) >= 3 and mean == pytest.approx(y[rows].mean())
+        if left >= 0:
+            goes = np.isin(x[rows, dim], listed) if listed else x[rows, dim] <= threshold
+            check(left, rows[goes])
+            check(right, rows[~goes])
+
+    check(0, taken)
+
+
 def _predict(nodes, x):
     node = nodes[0]
     while node.left_child >= 0:
