@@ -3,7 +3,10 @@
 import numpy as np
 import pytest
 
+from pyspark.sql import functions as F
+
 from confsearch.jobs import data, gp, trial_log
+from confsearch.operators import gp as gp_operators
 from confsearch.operators.history import study_history
 from confsearch.operators.space import unconditional
 from confsearch.sources.tables import Tables
@@ -33,6 +36,16 @@ def test_hyper_samples_go_on_from_saved_ones(spark, tiny, tmp_path):
     assert (second.groupby(["study_id", "chain_id"]).sample_id.min() == ends).all() and not second.burned_in.any()
 
 
+def test_a_long_history_spreads_its_kernel_matrix(spark):
+    x = np.random.default_rng(2).random((300, 2))
+    history = spark.createDataFrame([(1, i, x[i - 1].tolist()) for i in range(1, 301)], "study_id long, position long, x array<double>").coalesce(1)
+    sample = spark.createDataFrame([(1, 0, 0.5, [0.3, 0.9])], "study_id long, chain_id int, amp2 double, ls array<double>").coalesce(1)
+    found = gp_operators.kernel_matrix(history, sample, "exponential").withColumn("task", F.spark_partition_id()).toPandas()
+    assert found.task.nunique() > 1
+    distance = np.linalg.norm((x[:, None] - x[None]) / [0.3, 0.9], axis=2)
+    assert found.pivot(index="i", columns="j", values="k").to_numpy() == pytest.approx(0.5 * np.exp(-0.5 * distance))
+
+
 def test_posterior_of_two_results(spark, tiny):
     found = gp.gp_posterior_two_point(spark, tiny, n=20).toPandas()
     t = Tables(spark, tiny)
