@@ -10,6 +10,7 @@ from confsearch.jobs.data import _CLEAN_CTE
 from confsearch.operators import bins, rules
 from confsearch.sources import examples as ex
 from confsearch.sources.tables import Tables
+from confsearch.storage import cut_lineage
 
 
 def _clean(t: Tables) -> DataFrame:
@@ -112,10 +113,13 @@ def feature_subsets_per_node(spark: SparkSession, data_dir: str, trees: int = 10
 
 
 def _stats(t: Tables, max_bins: int, target: str = "label"):
-    clean = _clean(t)
+    """Per-bin sums and thresholds. The sums are a few rows per feature and are added up once, however often a split search reads them."""
+    clean = _clean(t).persist()
     thr = bins.split_thresholds(clean, t.feature_catalog, max_bins)
     binned = bins.bin_rows(clean, t.feature_catalog, max_bins, thresholds=thr)
-    return bins.bin_statistics(binned, t.feature_catalog, target), thr
+    stats = cut_lineage(bins.bin_statistics(binned, t.feature_catalog, target))
+    clean.unpersist()
+    return stats, thr
 
 
 def bin_sufficient_stats(spark: SparkSession, data_dir: str, max_bins: int = bins.DEFAULT_MAX_BINS,

@@ -81,13 +81,12 @@ def thresholds_from_counts(vc: DataFrame, max_bins: int = DEFAULT_MAX_BINS) -> D
     s = max_bins - 1
     indexed = running_sums(vc, ["feature_id"], [F.col("value")],
                            {"i": F.lit(1).cast("bigint"), "c": F.col("cnt")}).persist(StorageLevel.MEMORY_AND_DISK)
+    # one row per feature, and later one per cut: small enough to go to the values, which stay where they are
     per = indexed.groupBy("feature_id").agg(F.max("i").alias("m"), F.sum("cnt").alias("n"))
-    prev = indexed.select("feature_id", (F.col("i") + 1).alias("i"), F.col("value").alias("v_prev"))
-    pairs = indexed.join(prev, ["feature_id", "i"]).join(per, "feature_id")
-    few = (pairs.where(F.col("m") - 1 <= s)
-           .select("feature_id", (F.col("i") - 2).cast("int").alias("cut_no"),
-                   ((F.col("v_prev") + F.col("value")) / 2.0).alias("threshold")))
-    many = pairs.where(F.col("m") - 1 > s)
+    few = (per.where((F.col("m") > 1) & (F.col("m") - 1 <= s))
+           .select("feature_id", F.explode(F.sequence(F.lit(2).cast("bigint"), F.col("m"))).alias("ij"))
+           .select("feature_id", (F.col("ij") - 2).cast("int").alias("cut_no"), "ij"))
+    many = indexed.where("i > 1").join(F.broadcast(per.where(F.col("m") - 1 > s)), "feature_id")
     twice_mid = F.col("c") * 2 - F.col("cnt")  # C[i-1] + C[i]
     num = twice_mid * F.lit(s + 1)
     den = F.col("n") * 2
@@ -103,12 +102,12 @@ def thresholds_from_counts(vc: DataFrame, max_bins: int = DEFAULT_MAX_BINS) -> D
     targets = (targets.withColumn("f", F.lit(2) + F.sum(F.coalesce("h", F.lit(0))).over(upto))
                .withColumn("ij", F.col("j") + F.max(F.col("f") - F.col("j")).over(upto))
                .where(F.col("ij") <= F.col("m")))
-    cuts = (targets.join(pairs.select("feature_id", F.col("i").alias("ij"), "v_prev", "value"), ["feature_id", "ij"])
-            .select("feature_id", "j", ((F.col("v_prev") + F.col("value")) / 2.0).alias("threshold")))
-    numbered = cuts.withColumn("cut_no", (F.row_number().over(Window.partitionBy("feature_id").orderBy("j")) - 1).cast("int"))
+    numbered = targets.withColumn("cut_no", (F.row_number().over(Window.partitionBy("feature_id").orderBy("j")) - 1).cast("int"))
+    cuts = few.unionByName(numbered.select("feature_id", "cut_no", "ij"))
+    sides = cuts.select("feature_id", "cut_no", F.explode(F.array(F.col("ij") - 1, F.col("ij"))).alias("i"))
     # at most max_bins - 1 cuts per feature of the fixed catalog: a bounded result, computed
     # once here so the sorted value table is scanned from cache by every branch above
-    result = few.unionByName(numbered.select("feature_id", "cut_no", "threshold"))
+    result = indexed.join(F.broadcast(sides), ["feature_id", "i"]).groupBy("feature_id", "cut_no").agg((F.sum("value") / 2.0).alias("threshold"))
     rows = result.collect()
     indexed.unpersist()
     return vc.sparkSession.createDataFrame(rows, result.schema)

@@ -5,7 +5,7 @@ import pytest
 
 from pyspark.sql import functions as F
 
-from confsearch.jobs import data, gp, trial_log
+from confsearch.jobs import data, gp, trees, trial_log
 from confsearch.operators import gp as gp_operators
 from confsearch.operators.history import study_history
 from confsearch.operators.space import unconditional
@@ -62,3 +62,8 @@ def test_posterior_of_two_results(spark, tiny):
             a, b = amp2 + 1e-3 + 1e-6, k(x[0], x[1])
             inverse, own = np.array([[a, -b], [-b, a]]) / (a * a - b * b), np.array([k(x[0], 0 * x[0]), k(x[1], 0 * x[0])])
             assert origin.mu == pytest.approx(y.mean() + own @ inverse @ (y - y.mean()), rel=1e-6)
+
+
+def test_split_searches_read_the_labelled_rows_once(spark, tiny):
+    stats, _ = trees._stats(Tables(spark, tiny), 32)
+    assert not any("examples" in path for path in stats.inputFiles()) and stats.count() > 0
