@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from confsearch.functions import transforms
 from confsearch.operators import bins, gp, points, rules
-from confsearch.operators.ordering import number_rows, running_min, running_sums, top_k_per_group
+from confsearch.operators.ordering import explode_range, number_rows, running_min, running_sums, top_k_per_group
 from confsearch.operators.slice_sampling import slice_step
 from confsearch.sources import libsvm
 from confsearch.sources.examples import split_examples
@@ -114,6 +114,13 @@ def test_thresholds_match_their_definition(spark):
         assert np.allclose(mine, want), fid
 
 
+def test_ranges_of_many_rows_are_dealt_to_many_tasks(spark):
+    made = explode_range(spark.range(200), F.lit(5), "k").withColumn("task", F.spark_partition_id())
+    found = made.collect()
+    assert sorted((r.id, r.k) for r in found) == [(i, k) for i in range(200) for k in range(5)]
+    assert len({r.task for r in found}) > 8
+
+
 def test_ridge_by_rung_matches_numpy(spark):
     rng = np.random.default_rng(2)
     n, width = 3000, 4
