@@ -98,7 +98,8 @@ def approx_quantile_thresholds(spark: SparkSession, data_dir: str, max_bins: int
 def bin_rows(spark: SparkSession, data_dir: str, max_bins: int = bins.DEFAULT_MAX_BINS) -> DataFrame:
     """Bin numbers of every row's 40 features."""
     t = Tables(spark, data_dir)
-    return bins.bin_rows(_clean(t), t.feature_catalog, max_bins).select("row_id", "label", "weight", "bins")
+    clean = _clean(t).persist()  # read for the thresholds, and again for the rows
+    return bins.bin_rows(clean, t.feature_catalog, max_bins).select("row_id", "label", "weight", "bins")
 
 
 def bootstrap_weights(spark: SparkSession, data_dir: str, trees: int = 10, rate: float = 1.0, key: int = 0) -> DataFrame:

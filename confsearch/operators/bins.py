@@ -15,8 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from confsearch.functions import rng
-from confsearch.operators.ordering import number_rows, running_sums
-from confsearch.sources.examples import dense_features
+from confsearch.functions.normal import let
 
 DEFAULT_MAX_BINS = 32
 GAIN_TIE_DIGITS = 12  # decimals at which two split gains count as equal
@@ -34,18 +33,17 @@ def value_counts(clean: DataFrame, feature_catalog: DataFrame, kinds: tuple[str,
     cat = feature_catalog.select("feature_id", "kind")
     if kinds:
         cat = cat.where(F.col("kind").isin(*kinds))
+    cat = F.broadcast(cat.select("feature_id"))
     present = (clean.select(F.explode(F.arrays_zip(F.col("idx").alias("feature_id"), F.col("val").alias("value"))).alias("e"))
-               .select(F.col("e.feature_id").alias("feature_id"), (F.col("e.value") + F.lit(0.0)).alias("value")))
-    counted = present.groupBy("feature_id", "value").agg(F.count(F.lit(1)).alias("cnt"))
-    n_rows = clean.agg(F.count(F.lit(1)).alias("n_rows"))
-    present_per = counted.groupBy("feature_id").agg(F.sum("cnt").alias("present"))
-    absent = (attach(cat.select("feature_id"), n_rows)
-              .join(present_per, "feature_id", "left")
-              .select("feature_id", F.lit(0.0).alias("value"),
-                      (F.col("n_rows") - F.coalesce("present", F.lit(0))).alias("cnt"))
+               .select(F.col("e.feature_id").alias("feature_id"), (F.col("e.value") + F.lit(0.0)).alias("value"), F.lit(1).cast("bigint").alias("cnt"))
+               .join(cat, "feature_id"))
+    # feature 0 stands for all rows; absent values join the present ones before these are counted, so they are shuffled once
+    rows = clean.select(F.explode(F.concat("idx", F.array(F.lit(0)))).alias("feature_id")).groupBy("feature_id").agg(F.count(F.lit(1)).alias("rows"))
+    absent = (attach(cat, rows.where("feature_id = 0").select(F.col("rows").alias("n_rows")))
+              .join(rows, "feature_id", "left")
+              .select("feature_id", F.lit(0.0).alias("value"), (F.col("n_rows") - F.coalesce("rows", F.lit(0))).alias("cnt"))
               .where(F.col("cnt") > 0))
-    return (counted.join(F.broadcast(cat.select("feature_id")), "feature_id").unionByName(absent)
-            .groupBy("feature_id", "value").agg(F.sum("cnt").cast("bigint").alias("cnt")))
+    return present.unionByName(absent).groupBy("feature_id", "value").agg(F.sum("cnt").alias("cnt"))
 
 
 def attach(df: DataFrame, one_row: DataFrame) -> DataFrame:
@@ -70,6 +68,34 @@ def feature_profile(clean: DataFrame, feature_catalog: DataFrame, max_bins: int
                        bins.cast("int").alias("bins"), ordered.alias("ordered"))
 
 
+def count_below(ascending: Column, value: Column, size: int) -> Column:
+    """How many of the ``size - 1`` entries of ``ascending`` are below ``value``, by halving; ``size`` is a power of two."""
+    steps = F.array(*[F.lit(size >> k) for k in range(1, size.bit_length())])
+    return F.aggregate(steps, F.lit(0), lambda at, step: F.when(F.element_at(ascending, at + step) < value, at + step).otherwise(at))
+
+
+SLICES = 64  # ranges that a feature's values are dealt in, a power of two
+
+
+def _running_counts(vc: DataFrame) -> DataFrame:
+    """``vc`` with ``i``, the number of its feature's values up to this one, and ``c``, the rows that have them.
+
+    A feature's values are cut into ranges of about equal size, which tasks count side by side; what comes
+    before a range is known from a small table. The borders only balance the work, so they may be approximate."""
+    shares = [k / SLICES for k in range(1, SLICES)]
+    found = vc.groupBy("feature_id").agg(F.percentile_approx("value", shares, 10 * SLICES).alias("_borders"))
+    borders = vc.sparkSession.createDataFrame(found.collect(), found.schema)  # a row per feature of the fixed catalog
+    dealt = vc.join(F.broadcast(borders), "feature_id").select(
+        "feature_id", "value", "cnt", count_below(F.col("_borders"), F.col("value"), SLICES).alias("_slice"))
+    earlier = Window.partitionBy("feature_id").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    before = dealt.groupBy("feature_id", "_slice").agg(F.count(F.lit(1)).alias("_i"), F.sum("cnt").alias("_c")).select(
+        "feature_id", "_slice", *[F.coalesce(F.sum(n).over(earlier), F.lit(0)).alias(n) for n in ("_i", "_c")])
+    inside = Window.partitionBy("feature_id", "_slice").orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
+    local = dealt.select("*", F.count(F.lit(1)).over(inside).alias("i"), F.sum("cnt").over(inside).alias("c"))
+    return local.join(F.broadcast(before), ["feature_id", "_slice"]).select(
+        "feature_id", "value", "cnt", (F.col("i") + F.col("_i")).alias("i"), (F.col("c") + F.col("_c")).alias("c"))
+
+
 def thresholds_from_counts(vc: DataFrame, max_bins: int = DEFAULT_MAX_BINS) -> DataFrame:
     """Equal-frequency cut points from exact value counts: ``feature_id, cut_no, threshold``.
 
@@ -79,8 +105,8 @@ def thresholds_from_counts(vc: DataFrame, max_bins: int = DEFAULT_MAX_BINS) -> D
     counted with integer arithmetic from a histogram over j, so no value list is ever walked.
     """
     s = max_bins - 1
-    indexed = running_sums(vc, ["feature_id"], [F.col("value")],
-                           {"i": F.lit(1).cast("bigint"), "c": F.col("cnt")}).persist(StorageLevel.MEMORY_AND_DISK)
+    vc = vc.persist(StorageLevel.MEMORY_AND_DISK)
+    indexed = _running_counts(vc).persist(StorageLevel.MEMORY_AND_DISK)
     # one row per feature, and later one per cut: small enough to go to the values, which stay where they are
     per = indexed.groupBy("feature_id").agg(F.max("i").alias("m"), F.sum("cnt").alias("n"))
     few = (per.where((F.col("m") > 1) & (F.col("m") - 1 <= s))
@@ -110,6 +136,7 @@ def thresholds_from_counts(vc: DataFrame, max_bins: int = DEFAULT_MAX_BINS) -> D
     result = indexed.join(F.broadcast(sides), ["feature_id", "i"]).groupBy("feature_id", "cut_no").agg((F.sum("value") / 2.0).alias("threshold"))
     rows = result.collect()
     indexed.unpersist()
+    vc.unpersist()
     return vc.sparkSession.createDataFrame(rows, result.schema)
 
 
@@ -143,11 +170,15 @@ def threshold_table(thresholds: DataFrame, kinds: list[tuple[int, str, int | Non
 
 def bin_column(clean: DataFrame, kinds: list[tuple[int, str, int | None]], table: list[list[float]]) -> Column:
     """Bins of every feature: thresholds strictly below the value; categories keep their id."""
-    dense = dense_features(clean, len(kinds))
-    thr = F.array(*[F.array(*[F.lit(t) for t in row]).cast("array<double>") for row in table])
+    size = 1 << max([1, *(len(row).bit_length() for row in table)])
+    thr = F.array(*[F.array(*[F.lit(t) for t in row + [math.inf] * (size - 1 - len(row))]) for row in table])
     categorical = F.array(*[F.lit(kind == "categorical") for _, kind, _ in kinds])
-    return F.transform(dense, lambda x, j: F.when(F.element_at(categorical, j + 1), x.cast("int"))
-                       .otherwise(F.size(F.filter(F.element_at(thr, j + 1), lambda t: t < x)).cast("int")))
+    absent = F.array(*[F.lit(sum(t < 0 for t in row)) for row in table])
+    # only present values are searched for; position 0 of a feature, absent from the row, leads to the null in front
+    present = F.zip_with("idx", "val", lambda i, x: F.when(F.try_element_at(categorical, i), x.cast("int"))
+                         .otherwise(count_below(F.try_element_at(thr, i), x, size)))
+    return let(F.concat(F.array(F.lit(None).cast("int")), present), lambda found: F.transform(
+        absent, lambda bin_, j: F.coalesce(F.element_at(found, (F.array_position("idx", j + 1) + 1).cast("int")), bin_)))
 
 
 def bin_rows(clean: DataFrame, feature_catalog: DataFrame, max_bins: int = DEFAULT_MAX_BINS,

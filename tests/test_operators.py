@@ -114,6 +114,26 @@ def test_thresholds_match_their_definition(spark):
         assert np.allclose(mine, want), fid
 
 
+def test_values_are_counted_after_one_shuffle(spark):
+    rows = [(r, [1, 2], [float(r), -0.0]) for r in range(6)] + [(6, [1], [0.0]), (7, [], [])]
+    clean = spark.createDataFrame(rows, "row_id long, idx array<int>, val array<double>")
+    catalog = spark.createDataFrame([(1, "continuous"), (2, "integer"), (3, "continuous"), (4, "categorical")], "feature_id int, kind string")
+    counted = bins.value_counts(clean, catalog, ("continuous", "integer"))
+    want = {(1, 0.0): 3, **{(1, float(r)): 1 for r in range(1, 6)}, (2, 0.0): 8, (3, 0.0): 8}
+    assert {(r.feature_id, r.value): r.cnt for r in counted.collect()} == want
+    plan = counted._jdf.queryExecution().sparkPlan().toString()
+    assert sum("Aggregate" in line and "value" in line.split("functions")[0] for line in plan.splitlines()) == 2  # before and after the shuffle
+
+
+def test_bins_count_the_thresholds_below_a_value(spark):
+    kinds = [(1, "continuous", None), (2, "integer", None), (3, "continuous", None), (4, "categorical", 5)]
+    table = [[-1.0, 0.0, 0.5, 2.0], [1.5], [], []]
+    values = [-2.0, -1.0, 0.0, 0.25, 2.0, 3.0]
+    clean = spark.createDataFrame([(v, [1, 2, 3, 4], [v, v, v, 3.0]) for v in values] + [(9.0, [2], [7.0])], "v double, idx array<int>, val array<double>")
+    got = [r.bins for r in clean.select("v", bins.bin_column(clean, kinds, table).alias("bins")).orderBy("v").collect()]
+    assert got == [[*(sum(t < v for t in row) for row in table[:3]), 3] for v in values] + [[1, 1, 0, 0]]  # absent values are 0
+
+
 def test_ranges_of_many_rows_are_dealt_to_many_tasks(spark):
     made = explode_range(spark.range(200), F.lit(5), "k").withColumn("task", F.spark_partition_id())
     found = made.collect()
